@@ -186,3 +186,112 @@ def calibration_report(
     thresholds = calibrate(stats, record_counts=record_count(spark, data_dir))
     stamp = iso_text(calculated_at or datetime.now())
     return report_frame(stats, thresholds, stamp, minutes)
+
+
+REPORT_METADATA = [
+    "calculated_at",
+    "total_logs_analyzed",
+    "total_errors",
+    "global_error_rate",
+    "method",
+    "analysis_period_minutes",
+    "ips_analyzed",
+    "urls_analyzed",
+    "top_error_ips",
+    "top_error_urls",
+    "error",
+]
+
+
+def report_document(report: DataFrame) -> DataFrame:
+    """The report row shaped as the saved document: thresholds plus a metadata object."""
+    return report.select("global", "ip", "url", F.struct(*REPORT_METADATA).alias("metadata"))
+
+
+def fallback_report(spark: SparkSession, calculated_at: str, error: str, minutes: int = 30) -> DataFrame:
+    """The report written when calibration fails: defaults, method error_fallback."""
+    from ratewatch.operators.rules import DEFAULT_THRESHOLDS
+
+    row = [(DEFAULT_THRESHOLDS["global"], DEFAULT_THRESHOLDS["ip"], DEFAULT_THRESHOLDS["url"], calculated_at, error, minutes)]
+    df = spark.createDataFrame(row, "global double, ip double, url double, calculated_at string, error string, m int")
+    return df.select(
+        "global",
+        "ip",
+        "url",
+        "calculated_at",
+        F.lit(None).cast("bigint").alias("total_logs_analyzed"),
+        F.lit(None).cast("bigint").alias("total_errors"),
+        F.lit(None).cast("double").alias("global_error_rate"),
+        F.lit("error_fallback").alias("method"),
+        F.col("m").alias("analysis_period_minutes"),
+        F.lit(None).cast("bigint").alias("ips_analyzed"),
+        F.lit(None).cast("bigint").alias("urls_analyzed"),
+        F.lit(None).cast("array<struct<ip:string,error_rate:double,total_requests:bigint>>").alias("top_error_ips"),
+        F.lit(None).cast("array<struct<url:string,error_rate:double,total_requests:bigint>>").alias("top_error_urls"),
+        "error",
+    )
+
+
+def threshold_calibration_run(
+    spark: SparkSession,
+    data_dir: str,
+    policy_path: str | None = None,
+    data_path: str | None = None,
+    on_error: str = "raise",
+    minutes: int = 30,
+) -> DataFrame:
+    """Read the history once, calibrate, save the report at two paths, then backtest.
+
+    The statistics are fixed once (a checkpoint in the shared folder), so the
+    report and the backtest see the same snapshot of the topic.  With
+    on_error='defaults' a failure writes an error_fallback report instead of
+    raising.
+    """
+    from ratewatch.operators.alert_topic import iso_text
+    from ratewatch.sources.sinks import materialize, write_document
+    from ratewatch.sources.workspace import run_folder
+
+    now = datetime.now()
+    stamp = iso_text(now)
+    destinations = [policy_path or run_folder(spark, "policy"), data_path or run_folder(spark, "report")]
+    try:
+        stats = materialize(whole_history_stats(spark, data_dir))
+        records = materialize(record_count(spark, data_dir))
+        thresholds = materialize(calibrate(stats, record_counts=records))
+        report = report_frame(stats, thresholds, stamp, minutes)
+        for dest in destinations:
+            write_document(report_document(report), dest)
+        bt = backtest(stats, thresholds).drop("total_logs")
+        out = thresholds.withColumn("_j", F.lit(0)).join(bt.withColumn("_j", F.lit(0)), "_j", "left")
+        return out.select(
+            *CALIBRATION_COLUMNS,
+            "global_alert",
+            "ip_alerts",
+            "url_alerts",
+            "total_alerts",
+            "estimated_alert_rate",
+            F.lit(now).cast("timestamp").alias("calculated_at"),
+        )
+    except Exception as exc:
+        if on_error != "defaults":
+            raise
+        report = fallback_report(spark, stamp, str(exc)[:2000], minutes)
+        for dest in destinations:
+            write_document(report_document(report), dest)
+        return report.select(
+            "global",
+            "ip",
+            "url",
+            "method",
+            F.col("total_logs_analyzed").alias("total_logs"),
+            "total_errors",
+            "global_error_rate",
+            "ips_analyzed",
+            "urls_analyzed",
+            F.lit(None).cast("boolean").alias("global_alert"),
+            F.lit(None).cast("bigint").alias("ip_alerts"),
+            F.lit(None).cast("bigint").alias("url_alerts"),
+            F.lit(None).cast("bigint").alias("total_alerts"),
+            F.lit(None).cast("double").alias("estimated_alert_rate"),
+            F.lit(now).cast("timestamp").alias("calculated_at"),
+        )
