@@ -20,7 +20,8 @@ from ratewatch.operators.calibration import (
 from ratewatch.operators.ranking import top_offenders
 from ratewatch.operators.rules import DEFAULT_RULES
 from ratewatch.operators.stats import error_stats, history_stats
-from ratewatch.plans.common import STAT_INPUT, TIMED_INPUT, record_count, requests, whole_history_stats
+from ratewatch.plans.common import STAT_INPUT, TIMED_INPUT, history_snapshot, requests
+from ratewatch.sources.sinks import materialize
 
 # Minimum requests for a key to count in a backtest: the detection support.
 BACKTEST_MIN_TOTALS = {r.scope: r.min_total for r in DEFAULT_RULES if r.scope != "global"}
@@ -28,14 +29,14 @@ BACKTEST_MIN_TOTALS = {r.scope: r.min_total for r in DEFAULT_RULES if r.scope !=
 
 def calibrated_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global, client and target thresholds derived from the whole history."""
-    stats = whole_history_stats(spark, data_dir)
-    return calibrate(stats, record_counts=record_count(spark, data_dir)).select(*CALIBRATION_COLUMNS)
+    stats, records = history_snapshot(spark, data_dir)
+    return calibrate(stats, record_counts=records).select(*CALIBRATION_COLUMNS)
 
 
 def approx_calibrated_thresholds(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Calibration with approximate 99th percentiles (one sketch per scope)."""
-    stats = whole_history_stats(spark, data_dir)
-    out = calibrate(stats, record_counts=record_count(spark, data_dir), approximate=True)
+    stats, records = history_snapshot(spark, data_dir)
+    out = calibrate(stats, record_counts=records, approximate=True)
     return out.select(*CALIBRATION_COLUMNS)
 
 
@@ -45,7 +46,7 @@ def calibration_fallbacks(spark: SparkSession, data_dir: str, sizes=(0, 99, 100)
     ranked = first.withColumn("_pos", F.row_number().over(Window.orderBy("partition", "offset")))
     ns = F.array(*[F.lit(n) for n in sizes])
     slices = ranked.select("*", F.explode(F.filter(ns, lambda n: F.col("_pos") <= n)).alias("n"))
-    stats = error_stats(slices, by=["n"])
+    stats = materialize(error_stats(slices, by=["n"]))
     counts = spark.createDataFrame([(int(n), int(n)) for n in sizes], "n int, records bigint")
     cal = calibrate(stats, by=["n"], record_counts=counts)
     return cal.select(F.col("n").cast("int").alias("n"), "method", "global", "ip", "url", "total_logs")
@@ -67,7 +68,7 @@ def calibration_lookback(
 ) -> DataFrame:
     """Calibration over requests in (as_of - minutes, as_of]; as_of defaults to the latest request time."""
     window_req, end = _window_requests(spark, data_dir, as_of, minutes)
-    stats = history_stats(window_req)
+    stats = materialize(history_stats(window_req))
     counts = window_req.agg(F.count(F.lit(1)).alias("records"))
     cal = calibrate(stats, record_counts=counts)
     return cal.withColumn("_j", F.lit(1)).join(F.broadcast(end.withColumn("_j", F.lit(1))), "_j").select(
@@ -81,22 +82,22 @@ def calibration_lookback(
 def rolling_daily_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds calibrated separately from each UTC day of request time."""
     req = requests(spark, data_dir, keep=TIMED_INPUT).where(F.col("event_time").isNotNull())
-    stats = error_stats(req, by=[utc_date(F.col("event_time")).alias("day")])
+    stats = materialize(error_stats(req, by=[utc_date(F.col("event_time")).alias("day")]))
     cal = calibrate(stats, by=["day"])
     return cal.select("day", "global", "ip", "url", "method", "total_logs", "ips_analyzed", "urls_analyzed")
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated thresholds applied to the whole history as one batch."""
-    stats = whole_history_stats(spark, data_dir)
-    thresholds = calibrate(stats, record_counts=record_count(spark, data_dir))
+    stats, records = history_snapshot(spark, data_dir)
+    thresholds = calibrate(stats, record_counts=records)
     return backtest(stats, thresholds).select(*BACKTEST_COLUMNS)
 
 
 def lookback_backtest(spark: SparkSession, data_dir: str, as_of: datetime | None = None, minutes: int = 30) -> DataFrame:
     """Calibrate on the last minutes before as_of, then backtest on the same window."""
     window_req, _ = _window_requests(spark, data_dir, as_of, minutes)
-    stats = history_stats(window_req)
+    stats = materialize(history_stats(window_req))
     counts = window_req.agg(F.count(F.lit(1)).alias("records"))
     cal = calibrate(stats, record_counts=counts)
     bt = backtest(stats, cal)
@@ -182,8 +183,8 @@ def calibration_report(
     """The calibration report document: thresholds, history counts and the worst keys."""
     from ratewatch.operators.alert_topic import iso_text
 
-    stats = whole_history_stats(spark, data_dir)
-    thresholds = calibrate(stats, record_counts=record_count(spark, data_dir))
+    stats, records = history_snapshot(spark, data_dir)
+    thresholds = calibrate(stats, record_counts=records)
     stamp = iso_text(calculated_at or datetime.now())
     return report_frame(stats, thresholds, stamp, minutes)
 
@@ -248,15 +249,14 @@ def threshold_calibration_run(
     raising.
     """
     from ratewatch.operators.alert_topic import iso_text
-    from ratewatch.sources.sinks import materialize, write_document
+    from ratewatch.sources.sinks import write_document
     from ratewatch.sources.workspace import run_folder
 
     now = datetime.now()
     stamp = iso_text(now)
     destinations = [policy_path or run_folder(spark, "policy"), data_path or run_folder(spark, "report")]
     try:
-        stats = materialize(whole_history_stats(spark, data_dir))
-        records = materialize(record_count(spark, data_dir))
+        stats, records = history_snapshot(spark, data_dir)
         thresholds = materialize(calibrate(stats, record_counts=records))
         report = report_frame(stats, thresholds, stamp, minutes)
         for dest in destinations:

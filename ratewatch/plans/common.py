@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.operators.requests import parse_requests
-from ratewatch.operators.stats import error_stats, history_stats
+from ratewatch.functions.rates import error_rate
+from ratewatch.operators.requests import parse_requests, parsed_fields
+from ratewatch.operators.stats import error_stats
+from ratewatch.sources.sinks import materialize
 from ratewatch.sources.topic import read_records, table_path
 
 STAT_INPUT = ["ip", "url", "is_error"]
@@ -28,7 +30,41 @@ def timed_requests(spark: SparkSession, data_dir: str, keep=TIMED_INPUT) -> Data
 
 
 def whole_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_stats(requests(spark, data_dir, keep=STAT_INPUT))
+    """The long statistics table of the whole history, with `records` (topic positions) on every row.
+
+    One scan and one de-duplication feed both the key statistics and the
+    counts of the global row.
+    """
+    fields = parsed_fields(log_records(spark, data_dir)).select(
+        "partition", "offset", "ip", "url", "is_error", F.col("status").isNotNull().alias("parsed")
+    ).distinct()
+    keyed = error_stats(fields.where(F.col("parsed")), scopes=("ip", "url"))
+    overall = fields.agg(
+        F.count_if(F.col("parsed")).alias("total"),
+        F.count_if(F.col("parsed") & F.col("is_error")).alias("errors"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    glob = overall.select(
+        F.lit("global").alias("scope"),
+        F.lit(None).cast("string").alias("key"),
+        "total",
+        "errors",
+        error_rate(F.col("errors"), F.col("total")).alias("error_rate"),
+        "records",
+    )
+    return glob.unionByName(keyed.withColumn("records", F.lit(None).cast("bigint")))
+
+
+def history_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(stats, record_counts) of the whole history, computed once and fixed.
+
+    Calibration reads the statistics several times; fixing them (a checkpoint
+    in the shared folder) keeps the topic to one scan and every pass on the
+    same snapshot.
+    """
+    stats = materialize(whole_history_stats(spark, data_dir))
+    counts = stats.where(F.col("scope") == "global").select("records")
+    return stats, counts
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
