@@ -178,15 +178,27 @@ def report_frame(stats: DataFrame, thresholds: DataFrame, calculated_at: str, mi
 
 
 def calibration_report(
-    spark: SparkSession, data_dir: str, calculated_at: datetime | None = None, minutes: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    calculated_at: datetime | None = None,
+    minutes: int = 30,
+    destinations: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The calibration report document: thresholds, history counts and the worst keys."""
+    """The calibration report document: thresholds, history counts and the worst keys.
+
+    Each destination is overwritten with the report as one JSON document, which
+    loads back as a threshold policy.
+    """
     from ratewatch.operators.alert_topic import iso_text
+    from ratewatch.sources.sinks import write_document
 
     stats, records = history_snapshot(spark, data_dir)
     thresholds = calibrate(stats, record_counts=records)
     stamp = iso_text(calculated_at or datetime.now())
-    return report_frame(stats, thresholds, stamp, minutes)
+    report = report_frame(stats, thresholds, stamp, minutes)
+    for dest in destinations:
+        write_document(report_document(report), dest)
+    return report
 
 
 REPORT_METADATA = [

@@ -31,6 +31,16 @@ def publish_payloads(payloads: DataFrame, bootstrap_servers: str, topic: str, co
     )
 
 
+def write_lines(lines: DataFrame, folder: str, column: str = "line") -> None:
+    """Overwrite a folder of text files with one line per row."""
+    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(folder)
+
+
+def publish_lines(lines: DataFrame, bootstrap_servers: str, topic: str, column: str = "line") -> None:
+    """Append one record per line to a Kafka topic with acks=all."""
+    publish_payloads(lines, bootstrap_servers, topic, column)
+
+
 def write_document(df: DataFrame, path: str) -> None:
     """Overwrite `path` with each row as one JSON object (a one-row frame gives one document)."""
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).coalesce(1).write.mode("overwrite").text(path)
