@@ -63,15 +63,19 @@ def _window_requests(spark: SparkSession, data_dir: str, as_of: datetime | None,
     return req.where(inside), bounds
 
 
+def _window_counts(stats: DataFrame) -> DataFrame:
+    """Requests in the window as the record count: an empty window has no records."""
+    return stats.where(F.col("scope") == "global").select(F.col("total").alias("records"))
+
+
 def calibration_lookback(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, minutes: int = 30
 ) -> DataFrame:
     """Calibration over requests in (as_of - minutes, as_of]; as_of defaults to the latest request time."""
     window_req, end = _window_requests(spark, data_dir, as_of, minutes)
     stats = materialize(history_stats(window_req))
-    counts = window_req.agg(F.count(F.lit(1)).alias("records"))
-    cal = calibrate(stats, record_counts=counts)
-    return cal.withColumn("_j", F.lit(1)).join(F.broadcast(end.withColumn("_j", F.lit(1))), "_j").select(
+    cal = calibrate(stats, record_counts=_window_counts(stats))
+    return cal.join(F.broadcast(end), how="cross").select(
         *CALIBRATION_COLUMNS,
         "window_start",
         "window_end",
@@ -98,12 +102,12 @@ def lookback_backtest(spark: SparkSession, data_dir: str, as_of: datetime | None
     """Calibrate on the last minutes before as_of, then backtest on the same window."""
     window_req, _ = _window_requests(spark, data_dir, as_of, minutes)
     stats = materialize(history_stats(window_req))
-    counts = window_req.agg(F.count(F.lit(1)).alias("records"))
-    cal = calibrate(stats, record_counts=counts)
+    cal = materialize(calibrate(stats, record_counts=_window_counts(stats)))
     bt = backtest(stats, cal)
-    return cal.select("global", "ip", "url", "method", F.lit(0).alias("_j")).join(
-        bt.withColumn("_j", F.lit(0)), "_j"
-    ).select("global", "ip", "url", "method", *BACKTEST_COLUMNS)
+    # both sides hold one row (none when the window is empty)
+    return bt.join(F.broadcast(cal.select("global", "ip", "url", "method")), how="cross").select(
+        "global", "ip", "url", "method", *BACKTEST_COLUMNS
+    )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
@@ -119,11 +123,11 @@ def target_rate_threshold_search(
     spark: SparkSession, data_dir: str, target: float = 1.0, steps: int = 1000
 ) -> DataFrame:
     """Per scope, the lowest threshold j / steps whose backtest estimate stays within target."""
-    req = requests(spark, data_dir, keep=STAT_INPUT)
-    stats = error_stats(req, scopes=("ip", "url"))
+    stats = materialize(error_stats(requests(spark, data_dir, keep=STAT_INPUT), scopes=("ip", "url")))
     counts = grid_counts(stats, BACKTEST_MIN_TOTALS, steps)
-    total = req.agg(F.count(F.lit(1)).alias("total_logs"))
-    est = counts.withColumn("_j", F.lit(0)).join(F.broadcast(total.withColumn("_j", F.lit(0))), "_j").withColumn(
+    # every request has exactly one client, so the client totals sum to all requests
+    total = stats.where(F.col("scope") == "ip").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total_logs"))
+    est = counts.join(F.broadcast(total), how="cross").withColumn(
         "estimated_alert_rate", estimated_alert_rate(F.col("alert_keys"), F.col("total_logs"))
     )
     best = est.where(F.col("estimated_alert_rate") <= F.lit(target)).groupBy("scope").agg(
@@ -274,7 +278,7 @@ def threshold_calibration_run(
         for dest in destinations:
             write_document(report_document(report), dest)
         bt = backtest(stats, thresholds).drop("total_logs")
-        out = thresholds.withColumn("_j", F.lit(0)).join(bt.withColumn("_j", F.lit(0)), "_j", "left")
+        out = thresholds.withColumn("_j", F.lit(0)).join(F.broadcast(bt.withColumn("_j", F.lit(0))), "_j", "left")
         return out.select(
             *CALIBRATION_COLUMNS,
             "global_alert",

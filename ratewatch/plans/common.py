@@ -30,29 +30,35 @@ def timed_requests(spark: SparkSession, data_dir: str, keep=TIMED_INPUT) -> Data
 
 
 def whole_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long statistics table of the whole history, with `records` (topic positions) on every row.
+    """The long statistics table of the whole history, with `records` (topic positions) per row.
 
-    One scan and one de-duplication feed both the key statistics and the
-    counts of the global row.
+    One scan, one de-duplication and one aggregate: every position yields a
+    global row (counting records, and requests among them) and each parsed one
+    a client and a target row.  The global row is present even for an empty
+    topic.
     """
     fields = parsed_fields(log_records(spark, data_dir)).select(
         "partition", "offset", "ip", "url", "is_error", F.col("status").isNotNull().alias("parsed")
     ).distinct()
-    keyed = error_stats(fields.where(F.col("parsed")), scopes=("ip", "url"))
-    overall = fields.agg(
-        F.count_if(F.col("parsed")).alias("total"),
-        F.count_if(F.col("parsed") & F.col("is_error")).alias("errors"),
+    parsed = F.col("parsed")
+    pairs = F.array(
+        F.struct(F.lit("global").alias("scope"), F.lit(None).cast("string").alias("key")),
+        F.when(parsed, F.struct(F.lit("ip").alias("scope"), F.col("ip").alias("key"))),
+        F.when(parsed, F.struct(F.lit("url").alias("scope"), F.col("url").alias("key"))),
+    )
+    rows = fields.select("parsed", "is_error", F.inline(F.filter(pairs, lambda x: x.isNotNull())))
+    agg = rows.groupBy("scope", "key").agg(
+        F.count_if(parsed).alias("total"),
+        F.count_if(parsed & F.col("is_error")).alias("errors"),
         F.count(F.lit(1)).alias("records"),
     )
-    glob = overall.select(
-        F.lit("global").alias("scope"),
-        F.lit(None).cast("string").alias("key"),
-        "total",
-        "errors",
-        error_rate(F.col("errors"), F.col("total")).alias("error_rate"),
-        "records",
+    glob = agg.where(F.col("scope") == "global").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total", "errors", "records")]
     )
-    return glob.unionByName(keyed.withColumn("records", F.lit(None).cast("bigint")))
+    glob = glob.select(F.lit("global").alias("scope"), F.lit(None).cast("string").alias("key"), "total", "errors", "records")
+    keyed = agg.where(F.col("scope") != "global").select("scope", "key", "total", "errors", F.lit(None).cast("bigint").alias("records"))
+    both = glob.unionByName(keyed)
+    return both.select("scope", "key", "total", "errors", error_rate(F.col("errors"), F.col("total")).alias("error_rate"), "records")
 
 
 def history_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

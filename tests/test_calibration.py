@@ -105,3 +105,16 @@ def test_grid_counts_match_brute_force(spark):
         for j in range(21):
             t = j / 20
             assert got[(scope, j)] == sum(1 for s, n, r in keys if s == scope and n >= m and r > t)
+
+
+def test_distributed_rank_equals_a_sorted_list(spark):
+    from ratewatch.operators.ranking import distributed_rank
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["ip", "url"]), f"k{i}", rnd.randint(1, 30), round(rnd.random(), 2)) for i in range(500)]
+    rows += [("ip", "tie-b", 10, 0.5), ("ip", "tie-a", 10, 0.5)]
+    df = spark.createDataFrame(rows, "scope string, key string, total bigint, error_rate double")
+    got = {(r.scope, r.rank): r.key for r in distributed_rank(df, partitions=7).collect()}
+    for scope in ("ip", "url"):
+        want = sorted((r for r in rows if r[0] == scope), key=lambda r: (-r[3], -r[2], r[1]))
+        assert [got[(scope, i + 1)] for i in range(len(want))] == [r[1] for r in want]
