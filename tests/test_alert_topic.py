@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from helpers import records
 from ratewatch.operators.alert_topic import decode_alert_records, dedupe_alerts, encode_alerts
 
+# An alert payload made up for the test; variants below are damaged on purpose.
 GOOD = '{"timestamp": "2026-03-01T02:55:47.647645", "type": "IP_ERROR_RATE", "severity": "HIGH", "message": "m", "ip": "10.0.0.1", "value": 0.5, "threshold": 0.3, "total_requests": 6, "batch_id": 21}'
 
 

@@ -35,6 +35,7 @@ def test_parser_cases(spark, rest, method, url, status, size, is_error):
 
 
 def test_dropped_lines_are_quarantined_with_reason(spark):
+    # made-up broken records for the test: cut after the status, four-digit status, junk, empty, NULL
     lines = [PREFIX + '"GET /a HTTP/1.1" 200', PREFIX + '"GET /a HTTP/1.1" 2000 5', "garbage", "", None]
     recs = records(spark, lines)
     assert parse_requests(recs).count() == 0
@@ -57,6 +58,7 @@ def test_kept_odd_lines(spark):
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
+    # a line with a made-up invalid byte, corrupted on purpose for the test
     raw = (PREFIX + '"GET /cat\xe9log HTTP/1.1" 200 5').encode("latin-1")
     row = parse_requests(records(spark, [raw])).first()
     assert row.url == "/cat�log"
