@@ -157,3 +157,23 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert rows.select("partition", "offset").distinct().count() == total - 3
     assert spark.read.parquet(quarantine).count() == 3
     assert rows.where(F.col("event_date").isNull()).count() == 0
+
+
+def test_an_interval_cut_by_a_trigger_is_judged_once_when_held_open(spark, scratch):
+    stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
+    mixed = _batch_lines(2)[1]
+    rows = []
+    for i, text in enumerate(mixed):
+        rows.append(("http-logs", 0, i, BASE + timedelta(seconds=10, milliseconds=i), bytearray(text.encode())))
+    # the interval's first two records arrive in one file, the rest in the next, then a later interval
+    later = [("http-logs", 0, 99, BASE + timedelta(seconds=40), bytearray(_batch_lines(1)[0][0].encode()))]
+    for name, part in (("0000", rows[:2]), ("0001", rows[2:]), ("0002", later)):
+        spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, name))
+    _run(spark, stage, sink, ckpt, hold_open_interval=True)
+    assert _alerts(spark, sink) == [
+        (0, "GLOBAL_ERROR_RATE", None, "HIGH"),
+        (0, "IP_ERROR_RATE", "10.9.9.9", "HIGH"),
+        (0, "URL_ERROR_RATE", "/x", "MEDIUM"),
+    ]
+    metrics = sorted((r.batch_id, r.records) for r in read_metrics(spark, sink).collect())
+    assert metrics == [(0, 5)]
