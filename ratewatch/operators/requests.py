@@ -75,9 +75,16 @@ def parse_requests(
         if c not in cols:
             cols.insert(0, c)
     parsed = parsed_fields(records).where(F.col("status").isNotNull()).select(*cols)
-    # copies of a position are byte-identical, so a distinct over the projected
-    # columns collapses them with a hash aggregate spread over all positions
-    return parsed.distinct() if dedupe else parsed
+    if not dedupe:
+        return parsed
+    # copies of a position are byte-identical, so grouping on the projected
+    # columns collapses them with a hash aggregate spread over all positions;
+    # the request time rides along as an aggregate so that filters on it stay
+    # above the de-duplication and the time is parsed once per record
+    if "event_time" not in cols:
+        return parsed.distinct()
+    keys = [c for c in cols if c != "event_time"]
+    return parsed.groupBy(*keys).agg(F.max("event_time").alias("event_time")).select(*cols)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
