@@ -60,6 +60,10 @@ def parsed_fields(records: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+# Fixed-width request fields: carried through de-duplication as aggregates.
+_CARRIED = ("record_time", "event_time", "status", "size", "is_error")
+
+
 def parse_requests(
     records: DataFrame,
     keep: Sequence[str] | None = None,
@@ -74,17 +78,19 @@ def parse_requests(
     for c in reversed(POSITION):
         if c not in cols:
             cols.insert(0, c)
-    parsed = parsed_fields(records).where(F.col("status").isNotNull()).select(*cols)
+    fields = parsed_fields(records)
+    has_status = F.col("status").isNotNull()
     if not dedupe:
-        return parsed
-    # copies of a position are byte-identical, so grouping on the projected
-    # columns collapses them with a hash aggregate spread over all positions;
-    # the request time rides along as an aggregate so that filters on it stay
-    # above the de-duplication and the time is parsed once per record
-    if "event_time" not in cols:
-        return parsed.distinct()
-    keys = [c for c in cols if c != "event_time"]
-    return parsed.groupBy(*keys).agg(F.max("event_time").alias("event_time")).select(*cols)
+        return fields.where(has_status).select(*cols)
+    # Copies of a position are byte-identical, so grouping on the projected text
+    # columns collapses them with a hash aggregate spread over all positions.
+    # Fixed-width fields ride along as aggregates: filters on them (a status, a
+    # request time) then stay above the de-duplication, and every field is
+    # extracted once per record.
+    carried = [c for c in _CARRIED if c in cols or c == "status"]
+    keys = [c for c in cols if c not in carried]
+    dedup = fields.select(*keys, *carried).groupBy(*keys).agg(*[F.max(c).alias(c) for c in carried])
+    return dedup.where(has_status).select(*cols)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
