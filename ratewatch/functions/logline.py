@@ -63,9 +63,16 @@ def extract_event_time(line: Column) -> Column:
 
 
 def log_time_text(ts: Column) -> Column:
-    """An instant as the bracketed log time in UTC, e.g. 01/Mar/2026:00:01:41 +0000."""
-    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(utc_wall, "dd/MMM/yyyy:HH:mm:ss"), F.lit(" +0000"))
+    """An instant as the bracketed log time in UTC, e.g. 01/Mar/2026:00:01:41 +0000.
+
+    The UTC date and the seconds of the UTC day are computed from the epoch, so
+    the text does not depend on the session time zone.
+    """
+    from ratewatch.functions.timebuckets import utc_date
+
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"), (F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))
+    return F.concat(F.date_format(utc_date(ts), "dd/MMM/yyyy"), F.lit(":"), clock, F.lit(" +0000"))
 
 
 def format_log_line(

@@ -55,3 +55,26 @@ def test_parser_is_the_same_with_and_without_ansi(spark, ansi):
         assert rates.where(F.col("error_rate").isNull()).count() == 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, zone):
+    from ratewatch.plans import requests_jobs
+
+    def rows(job):
+        return sorted(str(tuple(r)) for r in job(spark, small_dir).collect())
+
+    jobs = (requests_jobs.log_line_export, alert_jobs.daily_alerts, calibration_jobs.rolling_daily_calibration)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        want = [rows(j) for j in jobs]
+        got = []
+        for j in jobs:
+            # the plan is built under the other zone; rows are read back in UTC
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = j(spark, small_dir)
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            got.append(sorted(str(tuple(r)) for r in df.collect()))
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
