@@ -177,3 +177,20 @@ def test_an_interval_cut_by_a_trigger_is_judged_once_when_held_open(spark, scrat
     ]
     metrics = sorted((r.batch_id, r.records) for r in read_metrics(spark, sink).collect())
     assert metrics == [(0, 5)]
+
+
+def test_driver_and_distributed_interval_numbering_agree(spark):
+    from ratewatch.streaming.batches import batch_fields, interval_ids
+
+    rows = []
+    for i in range(400):
+        # intervals spread over three days, several records in some of them
+        ts = BASE + timedelta(seconds=10 * (i * 37 % 900) + 86_400 * (i % 3))
+        rows.append(("http-logs", i % 3, i, ts, bytearray(line(status=200 + i % 300).encode())))
+    fields = batch_fields(spark.createDataFrame(rows, RECORD_SCHEMA))
+    small, n1, newest1 = interval_ids(fields, base=5)
+    large, n2, newest2 = interval_ids(fields, base=5, limit=10)
+    a = sorted(tuple(r) for r in small.collect())
+    b = sorted(tuple(r) for r in large.collect())
+    assert a == b and n1 == n2 == len(a) and newest1 == newest2
+    assert [r[1] for r in a] == list(range(5, 5 + len(a)))
