@@ -194,3 +194,20 @@ def test_driver_and_distributed_interval_numbering_agree(spark):
     b = sorted(tuple(r) for r in large.collect())
     assert a == b and n1 == n2 == len(a) and newest1 == newest2
     assert [r[1] for r in a] == list(range(5, 5 + len(a)))
+
+
+def test_streamed_hourly_upsert_equals_batch_statistics(spark, scratch):
+    from ratewatch.operators.hourly_store import hourly_counts, read_hourly_stats
+    from ratewatch.operators.requests import parse_requests
+    from ratewatch.streaming.ingest import start_hourly_upsert
+
+    stage, store, ckpt = (os.path.join(scratch, x) for x in ("stage", "store", "ckpt"))
+    batches = _batch_lines(6)
+    off = _stage(spark, stage, batches[:3])
+    start_hourly_upsert(_stream(spark, stage), store, ckpt, trigger={"availableNow": True}).awaitTermination()
+    _stage(spark, stage, batches[3:], first_offset=off, first_interval=3)
+    for _ in range(2):
+        start_hourly_upsert(_stream(spark, stage), store, ckpt, trigger={"availableNow": True}).awaitTermination()
+    got = read_hourly_stats(spark, store).select("hour", "scope", "key", "total", "errors")
+    want = hourly_counts(parse_requests(spark.read.parquet(os.path.join(stage, "*"))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
