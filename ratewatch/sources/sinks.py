@@ -19,13 +19,16 @@ def append_payloads(payloads: DataFrame, folder: str, column: str = "payload") -
     payloads.select(F.col(column).alias("value")).write.mode("append").text(folder)
 
 
-def publish_payloads(payloads: DataFrame, bootstrap_servers: str, topic: str, column: str = "payload") -> None:
-    """Append one unkeyed record per row to a Kafka topic (at least once; consumers dedupe)."""
+def publish_payloads(
+    payloads: DataFrame, bootstrap_servers: str, topic: str, column: str = "payload", retries: int = 3
+) -> None:
+    """Append one unkeyed record per row to a Kafka topic with acks=all (at least once; consumers dedupe)."""
     (
         payloads.select(F.col(column).alias("value"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("kafka.acks", "all")
+        .option("kafka.retries", str(retries))
         .option("topic", topic)
         .save()
     )
@@ -42,8 +45,9 @@ def publish_lines(lines: DataFrame, bootstrap_servers: str, topic: str, column:
 
 
 def write_document(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with each row as one JSON object (a one-row frame gives one document)."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    """Overwrite `path` with each row as one indented JSON object (a one-row frame gives one document)."""
+    doc = F.to_json(F.struct(*df.columns), {"pretty": "true"})
+    df.select(doc.alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
