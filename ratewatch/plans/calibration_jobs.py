@@ -53,14 +53,13 @@ def calibration_fallbacks(spark: SparkSession, data_dir: str, sizes=(0, 99, 100)
 
 
 def _window_requests(spark: SparkSession, data_dir: str, as_of: datetime | None, minutes: int):
-    """Requests with event_time in (as_of - minutes, as_of], and the window bounds as a one-row frame."""
+    """Requests with event_time in (as_of - minutes, as_of], and the window bounds."""
     req = requests(spark, data_dir, keep=TIMED_INPUT).where(F.col("event_time").isNotNull())
     if as_of is None:
         as_of = req.agg(F.max("event_time")).first()[0] or datetime(1970, 1, 1)
     start = as_of - timedelta(minutes=minutes)
     inside = (F.col("event_time") > F.lit(start)) & (F.col("event_time") <= F.lit(as_of))
-    bounds = spark.createDataFrame([(start, as_of)], "window_start timestamp, window_end timestamp")
-    return req.where(inside), bounds
+    return req.where(inside), (start, as_of)
 
 
 def _window_counts(stats: DataFrame) -> DataFrame:
@@ -75,10 +74,10 @@ def calibration_lookback(
     window_req, end = _window_requests(spark, data_dir, as_of, minutes)
     stats = materialize(history_stats(window_req))
     cal = calibrate(stats, record_counts=_window_counts(stats))
-    return cal.join(F.broadcast(end), how="cross").select(
+    return cal.select(
         *CALIBRATION_COLUMNS,
-        "window_start",
-        "window_end",
+        F.lit(end[0]).cast("timestamp").alias("window_start"),
+        F.lit(end[1]).cast("timestamp").alias("window_end"),
         F.lit(minutes).cast("int").alias("analysis_period_minutes"),
     )
 
@@ -104,8 +103,8 @@ def lookback_backtest(spark: SparkSession, data_dir: str, as_of: datetime | None
     stats = materialize(history_stats(window_req))
     cal = materialize(calibrate(stats, record_counts=_window_counts(stats)))
     bt = backtest(stats, cal)
-    # both sides hold one row (none when the window is empty)
-    return bt.join(F.broadcast(cal.select("global", "ip", "url", "method")), how="cross").select(
+    # one row each (none in the backtest when the window is empty), sharing total_logs
+    return bt.join(F.broadcast(cal.select("global", "ip", "url", "method", "total_logs")), "total_logs").select(
         "global", "ip", "url", "method", *BACKTEST_COLUMNS
     )
 
@@ -126,10 +125,8 @@ def target_rate_threshold_search(
     stats = materialize(error_stats(requests(spark, data_dir, keep=STAT_INPUT), scopes=("ip", "url")))
     counts = grid_counts(stats, BACKTEST_MIN_TOTALS, steps)
     # every request has exactly one client, so the client totals sum to all requests
-    total = stats.where(F.col("scope") == "ip").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total_logs"))
-    est = counts.join(F.broadcast(total), how="cross").withColumn(
-        "estimated_alert_rate", estimated_alert_rate(F.col("alert_keys"), F.col("total_logs"))
-    )
+    total = stats.where(F.col("scope") == "ip").agg(F.coalesce(F.sum("total"), F.lit(0))).scalar()
+    est = counts.withColumn("estimated_alert_rate", estimated_alert_rate(F.col("alert_keys"), total))
     best = est.where(F.col("estimated_alert_rate") <= F.lit(target)).groupBy("scope").agg(
         F.min_by(F.struct("j", "alert_keys", "estimated_alert_rate"), F.col("j")).alias("b")
     )
