@@ -2,8 +2,10 @@
 
 Requests are grouped by a tumbling window of their request time; the watermark
 (max seen event time minus `delay`) closes windows, which are then judged once
-and emitted in append mode.  Records later than the watermark are dropped by
-Spark, and copies of a topic position are removed within the watermark.
+and emitted in append mode.  Copies of a topic position are removed within the
+watermark.  With these two stateful steps chained, Spark drops a record when it
+is behind the watermark of the previous micro-batch, so a window once emitted
+is never reopened.
 """
 
 from __future__ import annotations

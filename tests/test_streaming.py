@@ -211,3 +211,44 @@ def test_streamed_hourly_upsert_equals_batch_statistics(spark, scratch):
     got = read_hourly_stats(spark, store).select("hour", "scope", "key", "total", "errors")
     want = hourly_counts(parse_requests(spark.read.parquet(os.path.join(stage, "*"))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_event_time_windows_drop_records_behind_the_watermark(spark, scratch):
+    from ratewatch.streaming.windows import start_window_alerts
+
+    stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
+
+    def at(h, m):
+        return f"01/Jan/2024:{h:02d}:{m:02d}:00 +0000"
+
+    files = [
+        # hour 00: 4 errors in 5 requests from one client
+        [line(ip="10.1.1.1", url="/a", status=500 if i < 4 else 200, when=at(0, i)) for i in range(5)],
+        # hour 03 moves the watermark (max event time - 30 minutes) past hour 00
+        [line(ip="10.2.2.2", url="/b", status=200, when=at(3, i)) for i in range(3)],
+        # hour 05: hour 00 is judged and emitted
+        [line(ip="10.3.3.3", url="/c", status=200, when=at(5, i)) for i in range(3)],
+        # a record for hour 00 arriving after that is behind the watermark and dropped
+        [line(ip="10.1.1.1", url="/a", status=200, when=at(0, 30))],
+    ]
+    off = 0
+    for k, lines in enumerate(files):
+        rows = []
+        for text in lines:
+            rows.append(("http-logs", 0, off, BASE + timedelta(hours=k), bytearray(text.encode())))
+            off += 1
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, f"{k:04d}"))
+    q = start_window_alerts(
+        _stream(spark, stage), {"global": 0.1, "ip": 0.3, "url": 0.5}, sink, ckpt,
+        width="1 hour", delay="30 minutes", trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p.get("stateOperators", []))
+    assert dropped >= 1
+    got = sorted((r.window_start.hour, r.type, r.key, r.total_requests) for r in spark.read.parquet(sink).collect())
+    # the late record would have reopened hour 00 with a sixth request; it is dropped
+    assert got == [
+        (0, "GLOBAL_ERROR_RATE", None, None),
+        (0, "IP_ERROR_RATE", "10.1.1.1", 5),
+        (0, "URL_ERROR_RATE", "/a", 5),
+    ]
