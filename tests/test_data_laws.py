@@ -1,6 +1,7 @@
 """Laws that hold on the stored topic tables, checked on the smallest copy."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratewatch.operators.calibration import eligible_keys
@@ -126,3 +127,36 @@ def test_daily_alert_feed_matches_daily_alerts(spark, small_dir):
         doc = json.loads(r.payload)
         assert doc["type"] == r.type
         assert doc.get("ip", doc.get("url")) == r.key
+
+
+def test_calibration_run_saves_the_report_at_both_paths(spark, small_dir, scratch):
+    import json
+    import os
+
+    from ratewatch.sources.policy import load_thresholds
+
+    out = calibration_jobs.threshold_calibration_run(
+        spark, small_dir, policy_path=scratch + "/policy", data_path=scratch + "/data"
+    ).first()
+    for dest in ("/policy", "/data"):
+        assert load_thresholds(spark, scratch + dest) == {"global": out["global"], "ip": out["ip"], "url": out["url"]}
+    part = next(f for f in os.listdir(scratch + "/data") if f.startswith("part"))
+    doc = json.loads(open(os.path.join(scratch, "data", part)).read())
+    assert doc["metadata"]["method"] == out.method and doc["metadata"]["total_logs_analyzed"] == out.total_logs
+    bt = calibration_jobs.threshold_backtest(spark, small_dir).first()
+    assert (out.global_alert, out.ip_alerts, out.url_alerts, out.total_alerts) == (
+        bt.global_alert, bt.ip_alerts, bt.url_alerts, bt.total_alerts
+    )
+
+
+def test_calibration_run_falls_back_on_a_failing_source(spark, scratch):
+    from ratewatch.sources.policy import load_thresholds
+
+    missing = scratch + "/no-such-topic"
+    with pytest.raises(Exception):
+        calibration_jobs.threshold_calibration_run(spark, missing, policy_path=scratch + "/p1", data_path=scratch + "/d1")
+    out = calibration_jobs.threshold_calibration_run(
+        spark, missing, policy_path=scratch + "/p2", data_path=scratch + "/d2", on_error="defaults"
+    ).first()
+    assert out.method == "error_fallback" and out.total_alerts is None
+    assert load_thresholds(spark, scratch + "/p2") == {"global": 0.1, "ip": 0.3, "url": 0.5}
