@@ -160,3 +160,18 @@ def test_calibration_run_falls_back_on_a_failing_source(spark, scratch):
     ).first()
     assert out.method == "error_fallback" and out.total_alerts is None
     assert load_thresholds(spark, scratch + "/p2") == {"global": 0.1, "ip": 0.3, "url": 0.5}
+
+
+def test_optional_outputs_are_written_and_read_back(spark, small_dir, scratch):
+    from ratewatch.plans import alert_topic_jobs
+
+    q = requests_jobs.rejected_log_lines(spark, small_dir, quarantine_dir=scratch + "/quarantine")
+    assert q.count() == requests_jobs.rejected_log_lines(spark, small_dir).count()
+    r = requests_jobs.redelivered_record_dedup(spark, small_dir, output_dir=scratch + "/positions")
+    assert r.count() == log_records(spark, small_dir).select("partition", "offset").distinct().count()
+    a = alert_topic_jobs.alert_feed_dedup(spark, small_dir, output_dir=scratch + "/alerts")
+    assert a.count() == alert_topic_jobs.alert_feed_dedup(spark, small_dir).count()
+    feed = alert_jobs.alert_feed(spark, small_dir, alert_folder=scratch + "/feed")
+    assert spark.read.text(scratch + "/feed").count() == feed.count()
+    lines = requests_jobs.log_line_export(spark, small_dir, output_dir=scratch + "/lines")
+    assert spark.read.text(scratch + "/lines").count() == lines.count()
