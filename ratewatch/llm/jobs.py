@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import quality_rules
+from ratewatch.llm import disclosure, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,15 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         (~quality_rules.passes(1)).alias("base_failed"),
         quality_rules.passes(2).alias("kept"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data and the terms that give it away stand in each document."""
+    patterns = disclosure.KINDS[:4]
+    found = disclosure.disclosures(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(patterns)],
+        F.sha2(disclosure.span_text("spans", patterns), 256).alias("base_sha256"),
+        disclosure.span_text("spans").alias("spans"),
+    )

@@ -49,7 +49,7 @@ def text_udf(measure: Callable[[pa.Array], dict], schema: str):
         while at < len(column) or not parts:
             end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, "right"))) if len(column) else 0
             out = measure(column.slice(at, end - at))
-            parts.append(pa.StructArray.from_arrays([pa.array(x) for x in out.values()], names=list(out)))
+            parts.append(pa.StructArray.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in out.values()], names=list(out)))
             at = end
         return pa.concat_arrays(parts)
 
