@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, quality_rules
+from ratewatch.llm import disclosure, packing, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
+#: The vocabulary documents are packed in, a file in $TOKENIZER_DIR.
+VOCABULARY = "word_bpe_49k.json"
+
 
 def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, failure bits and the current policy's verdict for every document."""
@@ -33,7 +36,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = disclosure.disclosures(table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(patterns)],
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = {i})) AS bigint)").alias(f"n_{kind}") for i, kind in enumerate(patterns)],
         F.sha2(disclosure.span_text("spans", patterns), 256).alias("base_sha256"),
         disclosure.span_text("spans").alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents cut and packed into sequences of at most 4096 tokens."""
+    return packing.pack(table(spark, data_dir, "documents"), VOCABULARY)
