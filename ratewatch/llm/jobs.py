@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, packing, quality_rules
+from ratewatch.llm import disclosure, mixing, packing, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents cut and packed into sequences of at most 4096 tokens."""
     return packing.pack(table(spark, data_dir, "documents"), VOCABULARY)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources to weights 1, 2, 3 in turn takes of each document."""
+    taken, _ = mixing.mix(table(spark, data_dir, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
