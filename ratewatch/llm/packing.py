@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,31 @@ from ratewatch.llm.words import text_udf
 CAPACITY = 4096
 END = np.uint32(1).tobytes()
 #: Words whose ids a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
+_MARKS = ".,!?;:|%$#*&()"
 
 _known: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
+def _parts(word: bytes) -> tuple[str, ...]:
+    """A word cut where the tokenizer cuts it anyway, between marks and letters, so that fewer differ."""
+    text = word.decode()
+    core = text.strip(_MARKS)
+    if not core or "'" in text or "<" in text or "\u03a3" in text or not (core[0].isalnum() and core[-1].isalnum()):
+        return (text,)
+    at = text.index(core)
+    return text[:at], core.lower(), text[at + len(core) :]
+
+
+def _learn(tokenizer: Tokenizer, ids: dict[bytes, bytes], words: set[bytes]) -> None:
+    parts = {word: _parts(word) for word in words}
+    distinct = list(set().union(*parts.values()))
+    codes = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+    known = {part: array("I", code.ids).tobytes() for part, code in zip(distinct, codes, strict=True)}
+    for word, own in parts.items():
+        ids[word] = b"".join([known[part] for part in own])
+
+
 def token_ids(column: pa.Array, vocabulary: str) -> list[bytes]:
     """The ids of each text and an end id, as little-endian unsigned 32-bit integers.
 
@@ -41,12 +62,10 @@ def token_ids(column: pa.Array, vocabulary: str) -> list[bytes]:
         _known[vocabulary] = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)), {}
     tokenizer, ids = _known[vocabulary]
     texts = [(text or b"").split() for text in column.cast(pa.binary()).to_pylist()]
-    new = list(set().union(*texts).difference(ids))
-    if len(ids) + len(new) > REMEMBERED:
+    words = set().union(*texts)
+    if len(ids) + len(words) > REMEMBERED:
         ids.clear()
-        new = list(set().union(*texts))
-    for word, code in zip(new, tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False), strict=True):
-        ids[word] = np.array(code.ids, np.uint32).tobytes()
+    _learn(tokenizer, ids, words.difference(ids))
     return [b"".join(map(ids.__getitem__, words)) + END for words in texts]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a group that one task puts in order.
-PART_ROWS = 50_000
+PART_ROWS = 2_000
 
 
 def running_total(rows: DataFrame, group: str, order: list[str], size: Column, name: str) -> DataFrame:
