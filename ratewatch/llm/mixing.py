@@ -69,7 +69,9 @@ def deal(sources: DataFrame, seed: int) -> DataFrame:
     filled = sources.where(F.col("source_size") > 0).select("source", blocks.alias("blocks"), F.least(quota, REPEATS * blocks).alias("quota"))
     before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     placed = filled.select("*", F.coalesce(F.sum("quota").over(before), F.lit(0)).alias("first"), F.sum("quota").over(Window.partitionBy()).alias("slots"))
-    runs = placed.where("quota > 0").withColumn("run", F.explode(F.expr(f"sequence(0L, (quota - 1) div {SHARD})"))).repartition("source", "run")
+    # by number, as few rows stand for many slots and would else be gathered in one partition
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = placed.where("quota > 0").withColumn("run", F.explode(F.expr(f"sequence(0L, (quota - 1) div {SHARD})"))).repartition(tasks, "source", "run")
     turns = runs.withColumn("turn", F.explode(F.expr(f"sequence(run * {SHARD}, least((run + 1) * {SHARD}, quota) - 1)")))
     slot = shuffled(F.col("first") + F.col("turn"), F.col("slots"), F.lit(seed))
     block = shuffled(F.col("turn") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source"))
@@ -88,7 +90,7 @@ def mix(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc
     sized = documents.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("mark"))
     sized = scratch.store("sizes", sized.withColumn("row", F.monotonically_increasing_id()))
     sources = scratch.store("sources", targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    slots = deal(sources, seed)
+    slots = scratch.store("slots", deal(sources, seed))
 
     placed = running_total(sized, "source", ["key", "mark"], F.col("size"), "start")
     spread = placed.where("size > 0").withColumn("block", F.explode(F.expr(f"sequence(start div {BLOCK}, (start + size - 1) div {BLOCK})")))
