@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, mixing, packing, quality_rules
+from ratewatch.llm import disclosure, mixing, packing, quality_model, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +16,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 #: The vocabulary documents are packed in, a file in $TOKENIZER_DIR.
 VOCABULARY = "word_bpe_49k.json"
+#: The grade of a rated document, and the chance of grade 1 or more from which a document is kept: it errs on keeping.
+RATING = "quality + quality * (1 - toxic)"
+USABLE = 0.25
 
 
 def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +54,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources to weights 1, 2, 3 in turn takes of each document."""
     taken, _ = mixing.mix(table(spark, data_dir, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, the chances that it is usable and good, and whether it is selected.
+
+    Grades come from the ratings: 0 for poor texts, 1 for usable ones that are toxic, 2 for the rest.
+    """
+    documents = table(spark, data_dir, "documents")
+    model = quality_model.fit(documents, table(spark, data_dir, "labels"), F.expr(RATING))
+    graded = documents.select("doc_id", quality_model.grades(model).alias("g"))
+    usable, good = F.get("g.tail", F.lit(0)), F.get("g.tail", F.lit(1))
+    return graded.select("doc_id", "g.expected_grade", usable.alias("p_usable"), good.alias("p_good"), (usable >= USABLE).alias("selected"))
