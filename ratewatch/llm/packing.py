@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,9 @@ def token_ids(column: pa.Array, vocabulary: str) -> list[bytes]:
         _known[vocabulary] = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)), {}
     tokenizer, ids = _known[vocabulary]
     texts = [(text or b"").split() for text in column.cast(pa.binary()).to_pylist()]
-    words = set().union(*texts)
-    if len(ids) + len(words) > REMEMBERED:
+    if len(ids) > REMEMBERED:
         ids.clear()
-    _learn(tokenizer, ids, words.difference(ids))
+    _learn(tokenizer, ids, set(filterfalse(ids.__contains__, chain.from_iterable(texts))))
     return [b"".join(map(ids.__getitem__, words)) + END for words in texts]
 
 
