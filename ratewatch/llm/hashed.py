@@ -69,9 +69,9 @@ def examples(rows: DataFrame, features: Callable[[Texts], tuple[np.ndarray, np.n
         texts = Texts(column)
         owner, slot, value = features(texts)
         first = pa.array(np.searchsorted(owner, np.arange(texts.n + 1)), pa.int32())
-        return {"slots": pa.ListArray.from_arrays(first, pa.array(slot, pa.int32())), "values": pa.ListArray.from_arrays(first, pa.array(value, pa.float32()))}
+        return {"slots": pa.ListArray.from_arrays(first, pa.array(slot)), "values": pa.ListArray.from_arrays(first, pa.array(value, pa.float32()))}
 
-    found = text_udf(extract, "slots array<int>, values array<float>")
+    found = text_udf(extract, "slots array<bigint>, values array<float>")
     table = rows.select("label", found("text").alias("f")).select("label", "f.*").toArrow()
     sizes = table["slots"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     slot, value = (table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("slots", "values"))

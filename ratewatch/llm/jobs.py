@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, mixing, packing, quality_model, quality_rules
+from ratewatch.llm import disclosure, mixing, packing, quality_model, quality_rules, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = documents.select("doc_id", quality_model.grades(model).alias("g"))
     usable, good = F.get("g.tail", F.lit(0)), F.get("g.tail", F.lit(1))
     return graded.select("doc_id", "g.expected_grade", usable.alias("p_usable"), good.alias("p_good"), (usable >= USABLE).alias("selected"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, from a model that sees the ratings of four fifths of them."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(documents, table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
