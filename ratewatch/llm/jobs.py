@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, mixing, packing, quality_model, quality_rules, toxicity
+from ratewatch.llm import disclosure, line_duplicates, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, on 3-word shingles at 85 %, and whether it is the one kept."""
+    groups = near_duplicates.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines that repeat an earlier one of the corpus within two edits."""
+    return line_duplicates.without_repeats(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
