@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, line_duplicates, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from ratewatch.llm import disclosure, language_model, line_duplicates, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without lines that repeat an earlier one of the corpus within two edits."""
     return line_duplicates.without_repeats(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def text_log_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is, by word counts and by a language model that learns from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score(table(spark, data_dir, "documents"), held_out)
