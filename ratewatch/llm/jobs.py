@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm import disclosure, language_model, line_duplicates, mixing, near_duplicates, packing, quality_model, quality_rules, toxicity
+from ratewatch.llm import (
+    disclosure,
+    language_model,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_model,
+    quality_rules,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +103,8 @@ def text_log_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is, by word counts and by a language model that learns from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score(table(spark, data_dir, "documents"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -81,7 +81,7 @@ def deal(sources: DataFrame, seed: int) -> DataFrame:
 def mix(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc_id", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """What the mix takes of each document, and its slots.
 
-    The first table has a row per document: row (its number), key, size and source_size in words, target (the words
+    The first table has a row per document: key, mark (a hash of its text), size and source_size in words, target (the words
     its source should get), taken (the words taken of it, repeats counted) and pieces, an array of (start, n, uses):
     n words from start on are taken `uses` times.  The second is that of `deal`.  A null or empty text has no words
     and nothing taken.  Repeated rows count each.  Other columns are not read.
@@ -102,4 +102,22 @@ def mix(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc
 
     known = sources.select(F.col("source").alias("_source"), "source_size", "target")
     rows = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).join(taken, "row", "left")
-    return rows.select("row", F.col("key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces"), slots
+    return rows.select(F.col("key").alias(key), "mark", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces"), slots
+
+
+def mixed_documents(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The mix as documents, with the same columns: what is taken of a document once, then what is taken twice, and so on.
+
+    A document taken whole keeps its text as it is; of others the taken words stand in order, with the white space
+    that follows them.  Documents nothing is taken of are left out.
+    """
+    taken, _ = mix(documents, seed, text, key, source)
+    found = taken.where("taken > 0").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col("size").alias("_size"), "pieces").dropDuplicates(["_key", "_mark"])
+    turns = found.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.array_max("pieces.uses").cast("int"))))
+    turns = turns.withColumn("_held", F.filter("pieces", lambda piece: piece["uses"] >= F.col("_turn"))).drop("pieces")
+    rows = documents.join(turns, documents[key].eqNullSafe(F.col("_key")) & (F.xxhash64(documents[text]) == F.col("_mark")))
+    # cut before each word, so that white space stays with the word it follows
+    words = F.split(F.ltrim(F.col(text), F.lit(SPACES)), f"(?<=[{SPACES}])(?=[^{SPACES}])")
+    part = F.array_join(F.flatten(F.transform("_held", lambda piece: F.slice(words, (piece["start"] + 1).cast("int"), piece["n"].cast("int")))), "")
+    whole = F.aggregate("_held", F.lit(0).cast("bigint"), lambda total, piece: total + piece["n"]) == F.col("_size")
+    return rows.select(*[F.when(whole, F.col(text)).otherwise(part).alias(c) if c == text else documents[c] for c in documents.columns])
