@@ -5,16 +5,16 @@ hashing); an empty place borrows from a random filled one (optimal
 densification).  Signatures are cut into bands, and texts that agree on a band
 share a bucket.  A bucket's candidates form a star: every member is compared
 with one hub, on the full shingle sets.  A bucket whose members are not all
-connected by then gets another hub, until none is left that could link two of
-its components.  So the pairs of a round never outnumber the bucket entries,
-and no link between texts that share a bucket is lost.
+connected by then gets other hubs, until none is left that could link two of its
+components.  So a large group of copies takes few pairs, and no link between
+texts that share a bucket is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.components import components
@@ -89,7 +89,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
 
     entries = equal.select(F.col("b").alias("id"), "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    entries = scratch.store("entries-0", entries.join(shared.select("bucket"), "bucket").withColumn("near", F.lit(0.0)))
+    entries = entries.join(shared.select("bucket"), "bucket")
+    entries = scratch.store("entries-0", entries.select("bucket", "id", "n", F.col("n").alias("most"), F.lit(0.0).alias("near"), F.col("id").alias("root"), F.lit(1).alias("group")))
     ids = entries.select("id", "n").distinct()
     find = text_udf(lambda column: _sets(column, words), "shingles array<bigint>")
     sets = texts.join(ids, "id").select("id", "n", find("text").alias("s")).select("id", "n", "s.shingles").where("size(shingles) = n").dropDuplicates(["id"])
@@ -97,10 +98,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
 
     links, step = None, 0
     while not entries.isEmpty():
-        hubs = entries.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), F.struct("near", -F.col("id"))).alias("hub"))
-        stars = entries.join(hubs, "bucket").where("id <> hub.id")
-        alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-        pairs = stars.where(alike).select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
+        # first any member, then the one most like it; from then on those of the smallest components, twice as many each time
+        order = [F.desc("near"), F.col("id")] if step < 2 else [F.col("group"), F.desc("near"), F.col("id")]
+        hubs = entries.withColumn("_n", F.row_number().over(Window.partitionBy("bucket").orderBy(*order))).where(F.col("_n") <= max(1, 2 ** (step - 2)))
+        hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "n", "most", "root")])
+        # the two share no more than either can share with anyone
+        common = F.least("most", "hub_most")
+        possible = common * 100 >= (F.col("n") + F.col("hub_n") - common) * percent
+        stars = entries.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & possible)
+        pairs = stars.select(F.greatest("id", "hub_id").alias("a"), F.least("id", "hub_id").alias("b")).distinct()
         left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         common = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - common
@@ -110,10 +116,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
         links = components(found if links is None else links.unionByName(found), scratch, f"links-{step}")
 
         # hubs are done; a bucket stays only while its other members lie in several components
-        rest = entries.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+        rest = entries.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
         seen = compared.select(F.col("a").alias("id"), "near").unionByName(compared.select(F.col("b").alias("id"), "near")).groupBy("id").agg(F.max("near").alias("best"))
         root = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        rest = rest.join(seen, "id", "left").join(root, "id", "left")
+        rest = rest.drop("root", "group", "most").join(seen, "id", "left").join(root, "id", "left")
         rest = rest.select("bucket", "id", "n", F.greatest("near", F.coalesce("best", F.lit(0.0))).alias("near"), F.coalesce("root", "id").alias("root"))
         rest = scratch.store(f"rest-{step}", rest)
         entries = scratch.store(f"entries-{step + 1}", _open(rest, sets, percent))
@@ -140,4 +146,6 @@ def _open(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = own.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("*").alias("own"))
     rows = rows.join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
     possible = F.col("most") * 100 >= (F.col("n") + F.greatest("least", "most") - F.col("most")) * percent
-    return several(rows.where(possible).drop("least")).select("bucket", "id", "n", "near")
+    rows = several(rows.where(possible).drop("least"))
+    groups = rows.groupBy("bucket", "root").agg(F.count("*").cast("int").alias("group"))
+    return rows.join(groups, ["bucket", "root"]).select("bucket", "id", "n", "most", "near", "root", "group")
