@@ -67,7 +67,7 @@ def near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents without lines that repeat an earlier one; two columns are added, n_lines and n_dropped.
+    """The documents without lines that repeat an earlier one; two columns are added or replaced, n_lines and n_dropped.
 
     Lines stand in the order of `key` (null last) and of their texts.  A line goes if an equal line comes earlier, or
     one within EDITS edits, if both have LEAST characters.  Blank lines stay and are not counted.  A null text stays
@@ -87,8 +87,9 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
     dropped = scratch.store("dropped", dropped.withColumnRenamed("key", "_key"))
     scratch.drop("met", "texts", "distinct")
 
-    held = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("dropped", at))
-    rows = documents.join(dropped, documents[key].eqNullSafe(F.col("_key")) & (F.xxhash64(documents[text]) == F.col("mark")), "left")
-    kept = F.when(F.size("dropped") > 0, F.array_join(held, "\n")).otherwise(F.col(text))
-    counts = F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped")
+    own, gone = documents[text], dropped["dropped"]
+    rows = documents.join(dropped, documents[key].eqNullSafe(dropped["_key"]) & (F.xxhash64(own) == dropped["mark"]), "left")
+    held = F.filter(F.split(own, "\n"), lambda line, at: ~F.array_contains(gone, at))
+    kept = F.when(F.size(gone) > 0, F.array_join(held, "\n")).otherwise(own)
+    counts = F.coalesce(dropped["n_lines"], F.lit(0)).alias("n_lines"), F.coalesce(F.size(gone), F.lit(0)).alias("n_dropped")
     return rows.select(*[kept.alias(c) if c == text else documents[c] for c in documents.columns if c not in ("n_lines", "n_dropped")], *counts)

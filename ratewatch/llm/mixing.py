@@ -115,9 +115,10 @@ def mixed_documents(documents: DataFrame, seed: int = 1, text: str = "text", key
     found = taken.where("taken > 0").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col("size").alias("_size"), "pieces").dropDuplicates(["_key", "_mark"])
     turns = found.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.array_max("pieces.uses").cast("int"))))
     turns = turns.withColumn("_held", F.filter("pieces", lambda piece: piece["uses"] >= F.col("_turn"))).drop("pieces")
-    rows = documents.join(turns, documents[key].eqNullSafe(F.col("_key")) & (F.xxhash64(documents[text]) == F.col("_mark")))
+    own, held = documents[text], turns["_held"]
+    rows = documents.join(turns, documents[key].eqNullSafe(turns["_key"]) & (F.xxhash64(own) == turns["_mark"]))
     # cut before each word, so that white space stays with the word it follows
-    words = F.split(F.ltrim(F.col(text), F.lit(SPACES)), f"(?<=[{SPACES}])(?=[^{SPACES}])")
-    part = F.array_join(F.flatten(F.transform("_held", lambda piece: F.slice(words, (piece["start"] + 1).cast("int"), piece["n"].cast("int")))), "")
-    whole = F.aggregate("_held", F.lit(0).cast("bigint"), lambda total, piece: total + piece["n"]) == F.col("_size")
-    return rows.select(*[F.when(whole, F.col(text)).otherwise(part).alias(c) if c == text else documents[c] for c in documents.columns])
+    words = F.split(F.ltrim(own, F.lit(SPACES)), f"(?<=[{SPACES}])(?=[^{SPACES}])")
+    part = F.array_join(F.flatten(F.transform(held, lambda piece: F.slice(words, (piece["start"] + 1).cast("int"), piece["n"].cast("int")))), "")
+    whole = F.aggregate(held, F.lit(0).cast("bigint"), lambda total, piece: total + piece["n"]) == turns["_size"]
+    return rows.select(*[F.when(whole, own).otherwise(part).alias(c) if c == text else documents[c] for c in documents.columns])
