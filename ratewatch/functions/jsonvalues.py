@@ -54,9 +54,8 @@ def strip_bom(text: Column) -> Column:
 
 
 def is_json_object_text(text: Column) -> Column:
-    """True when the text is one JSON object (duplicate keys allowed), else False."""
-    keys = F.json_object_keys(text)
-    has_dupes = F.size(keys) != F.size(F.array_distinct(keys))
-    # parse_json rejects duplicate keys, so it only confirms the whole text when keys are unique
-    whole = F.try_parse_json(text).isNotNull() | has_dupes
-    return F.coalesce(keys.isNotNull() & whole, F.lit(False))
+    """True when the text is one JSON object and nothing else, repeated keys allowed at any depth, else False."""
+    # the first test finds an object at the start, the others that nothing follows it
+    wrapped = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & wrapped.isNotNull() & alone, F.lit(False))

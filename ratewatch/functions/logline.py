@@ -27,7 +27,7 @@ DEFAULT_AGENT = "probe/1.0"
 
 def decode_utf8(value: Column) -> Column:
     """Bytes to text; every invalid byte becomes U+FFFD and NULL stays NULL."""
-    return value.cast("string")
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def _capture(line: Column, pattern: str) -> Column:

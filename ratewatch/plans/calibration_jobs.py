@@ -18,9 +18,10 @@ from ratewatch.operators.calibration import (
     grid_counts,
 )
 from ratewatch.operators.ranking import top_offenders
+from ratewatch.operators.requests import parse_requests
 from ratewatch.operators.rules import DEFAULT_RULES
 from ratewatch.operators.stats import error_stats, history_stats
-from ratewatch.plans.common import STAT_INPUT, TIMED_INPUT, history_snapshot, requests
+from ratewatch.plans.common import STAT_INPUT, TIMED_INPUT, history_snapshot, log_records, requests
 from ratewatch.sources.sinks import materialize
 
 # Minimum requests for a key to count in a backtest: the detection support.
@@ -54,12 +55,13 @@ def calibration_fallbacks(spark: SparkSession, data_dir: str, sizes=(0, 99, 100)
 
 def _window_requests(spark: SparkSession, data_dir: str, as_of: datetime | None, minutes: int):
     """Requests with event_time in (as_of - minutes, as_of], and the window bounds."""
-    req = requests(spark, data_dir, keep=TIMED_INPUT).where(F.col("event_time").isNotNull())
+    # copies of a position are identical, so the window is cut before they are collapsed
+    req = parse_requests(log_records(spark, data_dir), keep=TIMED_INPUT, dedupe=False).where(F.col("event_time").isNotNull())
     if as_of is None:
         as_of = req.agg(F.max("event_time")).first()[0] or datetime(1970, 1, 1)
     start = as_of - timedelta(minutes=minutes)
     inside = (F.col("event_time") > F.lit(start)) & (F.col("event_time") <= F.lit(as_of))
-    return req.where(inside), (start, as_of)
+    return req.where(inside).distinct(), (start, as_of)
 
 
 def _window_counts(stats: DataFrame) -> DataFrame:
@@ -288,7 +290,7 @@ def threshold_calibration_run(
     except Exception as exc:
         if on_error != "defaults":
             raise
-        report = fallback_report(spark, stamp, str(exc)[:2000], minutes)
+        report = fallback_report(spark, stamp, str(exc), minutes)
         for dest in destinations:
             write_document(report_document(report), dest)
         return report.select(

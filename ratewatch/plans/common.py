@@ -71,13 +71,3 @@ def history_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     stats = materialize(whole_history_stats(spark, data_dir))
     counts = stats.where(F.col("scope") == "global").select("records")
     return stats, counts
-
-
-def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct topic positions, as one row (records)."""
-    recs = log_records(spark, data_dir).select("partition", "offset")
-    return recs.agg(F.count_distinct("partition", "offset").alias("records"))
-
-
-def windowed_stats(requests_df: DataFrame, window_col) -> DataFrame:
-    return error_stats(requests_df, by=[window_col.alias("window_start")])

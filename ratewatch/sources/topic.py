@@ -35,19 +35,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def stream_records(
-    spark: SparkSession,
-    directory: str,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stored topic records as a stream: each new file in the folder is new input."""
+def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored topic records as a stream; `path` is one file or a folder, where each new file is new input."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
+        # a file source watches folders, so the one file is picked from its own
+        return reader.option("pathGlobFilter", file.getName()).parquet(file.getParent().toString())
+    return reader.parquet(path)
 
 
 def kafka_options(
@@ -90,8 +87,3 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
     options.setdefault("starting_offsets", "latest")
     opts = kafka_options(bootstrap_servers, topic, **options)
     return spark.readStream.format("kafka").options(**opts).load().select(*RECORD_SCHEMA.names)
-
-
-def distinct_positions(records: DataFrame) -> DataFrame:
-    """One row per topic position: redelivered copies share (partition, offset) and are identical."""
-    return records.dropDuplicates(POSITION)

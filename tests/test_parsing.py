@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import PREFIX, records
 from ratewatch.operators.requests import parse_requests, parsed_fields, rejected_records
@@ -83,3 +84,20 @@ def test_rows_of_parsed_and_rejected_partition_the_positions(spark):
 def test_parser_keeps_everything_in_one_projection(spark):
     plan = parsed_fields(records(spark, ["x"]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_json_object_text(spark):
+    from ratewatch.functions.jsonvalues import is_json_object_text
+
+    good = ['{"a":1}', ' {"a":{"b":1,"b":2}} ', '{"a":1,"a":2}', "{}"]
+    bad = ['{"a":1} xyz', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":1', "3", "", None, '{"a":1}}']
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string").select(is_json_object_text(F.col("text"))).collect()
+    assert [row[0] for row in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_lines_are_valid_utf8(spark):
+    from ratewatch.functions.logline import decode_utf8
+
+    rows = spark.createDataFrame([(bytearray(b"a\xffb\xc3\xa9"),), (None,)], "value binary").select(decode_utf8(F.col("value")).alias("t"))
+    assert [r.ok for r in rows.selectExpr("is_valid_utf8(t) AS ok").collect()] == [True, None]
+    assert rows.first().t == "a\ufffdb\u00e9"

@@ -179,21 +179,53 @@ def test_an_interval_cut_by_a_trigger_is_judged_once_when_held_open(spark, scrat
     assert metrics == [(0, 5)]
 
 
-def test_driver_and_distributed_interval_numbering_agree(spark):
+def test_intervals_are_numbered_in_time_order(spark):
     from ratewatch.streaming.batches import batch_fields, interval_ids
 
-    rows = []
-    for i in range(400):
-        # intervals spread over three days, several records in some of them
-        ts = BASE + timedelta(seconds=10 * (i * 37 % 900) + 86_400 * (i % 3))
-        rows.append(("http-logs", i % 3, i, ts, bytearray(line(status=200 + i % 300).encode())))
-    fields = batch_fields(spark.createDataFrame(rows, RECORD_SCHEMA))
-    small, n1, newest1 = interval_ids(fields, base=5)
-    large, n2, newest2 = interval_ids(fields, base=5, limit=10)
-    a = sorted(tuple(r) for r in small.collect())
-    b = sorted(tuple(r) for r in large.collect())
-    assert a == b and n1 == n2 == len(a) and newest1 == newest2
-    assert [r[1] for r in a] == list(range(5, 5 + len(a)))
+    # intervals spread over three days, several records in some of them
+    times = [BASE + timedelta(seconds=10 * (i * 37 % 900) + 86_400 * (i % 3)) for i in range(400)]
+    rows = [("http-logs", i % 3, i, ts, bytearray(line(status=200 + i % 300).encode())) for i, ts in enumerate(times)]
+    ids, n, newest = interval_ids(batch_fields(spark.createDataFrame(rows, RECORD_SCHEMA)), base=5)
+    numbered = sorted((r.batch_start, r.batch_id) for r in ids.collect())
+    assert n == len(numbered) == len(set(times)) and newest == numbered[-1][0]
+    assert [number for _, number in numbered] == list(range(5, 5 + n))
+
+
+def _records(spark, offsets, partition=0):
+    rows = [("http-logs", partition, o, BASE + timedelta(seconds=o), bytearray(line(status=404 if o % 2 else 200).encode())) for o in offsets]
+    return spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
+def test_ingest_takes_offsets_below_the_highest_one_seen(spark, scratch):
+    from ratewatch.streaming.ingest import ingest_history, read_request_table
+
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    for offsets in ((0, 5), (1, 2, 6), (1, 2, 6)):
+        ingest_history(_records(spark, offsets), table, quarantine)
+    assert sorted(r.offset for r in read_request_table(spark, table).collect()) == [0, 1, 2, 5, 6]
+
+
+def test_hourly_store_counts_a_position_once_however_increments_are_cut(spark, scratch):
+    from ratewatch.operators.hourly_store import merge_increment, read_hourly_stats
+    from ratewatch.operators.requests import parse_requests
+
+    for offsets in (range(0, 4), range(4, 10), range(0, 6), range(5, 12), range(0, 12)):
+        merge_increment(parse_requests(_records(spark, offsets)), scratch)
+    total = read_hourly_stats(spark, scratch).where("scope = 'global'").groupBy().sum("total", "errors").first()
+    assert tuple(total) == (12, 6)
+
+
+def test_stored_topic_may_be_one_file_or_a_folder(spark, scratch):
+    import glob
+
+    from ratewatch.sources.topic import stream_records
+
+    _records(spark, range(9)).repartition(3).write.parquet(f"{scratch}/parts.parquet")
+    _records(spark, range(9)).coalesce(1).write.parquet(f"{scratch}/one")
+    for i, path in enumerate((f"{scratch}/parts.parquet", glob.glob(f"{scratch}/one/part-*")[0])):
+        query = stream_records(spark, path).writeStream.format("memory").queryName(f"stored_{i}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"stored_{i}").count() == 9
 
 
 def test_streamed_hourly_upsert_equals_batch_statistics(spark, scratch):
