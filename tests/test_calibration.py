@@ -80,8 +80,8 @@ def test_contract_example_51_keys(spark):
     assert cal["ip"] == 0.35 and cal.ips_analyzed == 51
 
 
-@pytest.mark.parametrize("exact_below", [1, 10**9])
-def test_exact_percentile_matches_numpy(spark, exact_below):
+@pytest.mark.parametrize("accuracy", [50, 10_000])
+def test_exact_percentile_matches_numpy(spark, accuracy):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -89,7 +89,7 @@ def test_exact_percentile_matches_numpy(spark, exact_below):
         for _ in range(n):
             rows.append((g, rnd.choice([rnd.random(), round(rnd.random(), 1), 0.0, 1.0])))
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r.pct for r in exact_percentile(df, "v", 0.99, by=["g"], accuracy=50, exact_below=exact_below).collect()}
+    got = {r.g: r.pct for r in exact_percentile(df, "v", 0.99, by=["g"], accuracy=accuracy).collect()}
     for g in range(6):
         vals = [v for gg, v in rows if gg == g]
         assert got[g] == pytest.approx(float(np.percentile(vals, 99)), abs=1e-12)
