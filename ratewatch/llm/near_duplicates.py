@@ -98,9 +98,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
 
     links, step = None, 0
     while not entries.isEmpty():
-        # first any member, then the one most like it; from then on those of the smallest components, twice as many each time
+        # first any member, then the one most like it; from then on those of the smallest components, eight times as many each time
         order = [F.desc("near"), F.col("id")] if step < 2 else [F.col("group"), F.desc("near"), F.col("id")]
-        hubs = entries.withColumn("_n", F.row_number().over(Window.partitionBy("bucket").orderBy(*order))).where(F.col("_n") <= max(1, 2 ** (step - 2)))
+        hubs = entries.withColumn("_n", F.row_number().over(Window.partitionBy("bucket").orderBy(*order))).where(F.col("_n") <= 8 ** max(0, step - 2))
         hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "n", "most", "root")])
         # the two share no more than either can share with anyone
         common = F.least("most", "hub_most")
@@ -113,7 +113,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
         compared = pairs.join(left, "a").join(right, "b").select("a", "b", (common / union).alias("near"), (100 * common >= percent * union).alias("linked"))
         compared = scratch.store(f"compared-{step}", compared)
         found = compared.where("linked").select("a", "b")
-        links = components(found if links is None else links.unionByName(found), scratch, f"links-{step}")
+        if links is None or not found.isEmpty():
+            links = components(found if links is None else links.unionByName(found), scratch, f"links-{step}")
 
         # hubs are done; a bucket stays only while its other members lie in several components
         rest = entries.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
