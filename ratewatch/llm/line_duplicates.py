@@ -17,6 +17,8 @@ from ratewatch.llm.scratch import Scratch
 EDITS = 2
 #: Shorter lines only repeat lines equal to them: edits would soon make another line of them.
 LEAST = 24
+#: The most line ids sent to every executor (8 bytes each).
+SENT = 1_000_000
 
 
 def _cut(length: Column, i: int) -> Column:
@@ -61,6 +63,9 @@ def near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     probes = long.select(F.col("id").alias("by"), F.explode(F.array_distinct(probe_keys(F.col("line"), F.col("length")))).alias("k"))
     met = scratch.store("met", index.join(probes, "k").where("id <> by").select("id", "by").distinct())
     wanted = met.select("id").unionByName(met.select(F.col("by").alias("id"))).distinct()
+    # few lines meet another, so their ids are sent round instead of all texts, as long as they are few enough
+    if wanted.count() <= SENT:
+        wanted = F.broadcast(wanted)
     texts = scratch.store("texts", long.join(wanted, "id").select("id", "line"))
     pairs = met.join(texts, "id").join(texts.select(F.col("id").alias("by"), F.col("line").alias("other")), "by")
     return pairs.where(F.levenshtein("line", "other", EDITS) >= 0).select("id", "by")
