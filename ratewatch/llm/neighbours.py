@@ -4,7 +4,8 @@ One more coordinate brings all vectors to the same length, which makes the
 largest inner product the least distance.  Distances obey the triangle
 inequality, so a branch of a tree can be left out if its points differ too much
 from the query in their distance to the vantage point.  `relax` times less
-already counts as too much: 1 is an exact search, more is faster and misses some.
+already counts as too much: 1 is an exact search, more is faster and misses some,
+many of them where a few vectors are much longer than the rest.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def usable(vector: str) -> Column:
     return F.expr(f"coalesce(forall({vector}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists({vector}, x -> x <> 0), false)")
 
 
-def nearest(vectors: DataFrame, queries: Column, count: int = 20, relax: float = 4.0, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, count: int = 20, relax: float = 1.0, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """The `count` rows with the largest inner product for each row that `queries` picks, itself left out.
 
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller key.  Unusable vectors take no part, and

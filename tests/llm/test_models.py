@@ -79,6 +79,20 @@ def test_neighbours(spark):
         assert [found[k][1] for k in range(1, 21)] == pytest.approx(scores[order])
 
 
+def test_one_long_vector_hides_no_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(8_001, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[8_000] *= 2
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(frame, F.col("vec_id") % 100 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(0, 8_001, 100))
+    for query, found in got.items():
+        order = np.argsort(-(vectors @ vectors[query]))
+        assert found == set([i for i in order.tolist() if i != query][:20])
+
+
 def test_fewer_candidates_than_asked_for(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<double>")
     rows = neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
