@@ -137,6 +137,18 @@ def test_personal_data_and_telling_terms(spark):
     assert "zorblatt" not in clean and "[email]" in clean and clean.startswith("the old")
 
 
+def test_telling_terms_are_marked_wherever_they_stand(spark):
+    # made up for this test: an address mentioned once, and a name that recurs far from it and in another text
+    filler = " ".join(["the plain text goes on and on"] * 4)
+    texts = [f"zorblatt {filler} write to zed@example.com {filler} zorblatt and {filler} so zorblatt", "here is Zorblatt again"]
+    texts += [filler] * 40
+    got = disclosure.disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {r.doc_id: r.spans for r in got.collect()}
+    clean = [disclosure.sanitise(text, rows[i]) for i, text in enumerate(texts)]
+    assert "zorblatt" not in clean[0] and "[email]" in clean[0] and "the plain text" in clean[0]
+    assert clean[1] == "here is  again" and clean[2:] == texts[2:]
+
+
 def test_language_model_counts(documents, corpus):
     held = F.col("doc_id") % 5 == 1
     rows = {r.doc_id: r for r in language_model.score(documents, held).collect()}
