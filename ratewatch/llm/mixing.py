@@ -108,17 +108,22 @@ def mix(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc
 def mixed_documents(documents: DataFrame, seed: int = 1, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
     """The mix as documents, with the same columns: what is taken of a document once, then what is taken twice, and so on.
 
-    A document taken whole keeps its text as it is; of others the taken words stand in order, with the white space
-    that follows them.  Documents nothing is taken of are left out.
+    A document taken whole keeps its text as it is.  Of others each unbroken run of taken words is a row of its own, with
+    the white space that follows them, so no text continues across a gap.  Documents nothing is taken of are left out.
     """
     taken, _ = mix(documents, seed, text, key, source)
     found = taken.where("taken > 0").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col("size").alias("_size"), "pieces").dropDuplicates(["_key", "_mark"])
     turns = found.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.array_max("pieces.uses").cast("int"))))
     turns = turns.withColumn("_held", F.filter("pieces", lambda piece: piece["uses"] >= F.col("_turn"))).drop("pieces")
-    own, held = documents[text], turns["_held"]
+    # a run starts where no piece ends, and ends where none starts
+    starts, ends = F.col("_held.start"), F.transform("_held", lambda piece: piece["start"] + piece["n"])
+    turns = turns.select("_key", "_mark", "_size", F.arrays_zip(F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end")).alias("_runs"))
+    own, runs = documents[text], turns["_runs"]
     rows = documents.join(turns, documents[key].eqNullSafe(turns["_key"]) & (F.xxhash64(own) == turns["_mark"]))
     # cut before each word, so that white space stays with the word it follows
     words = F.split(F.ltrim(own, F.lit(SPACES)), f"(?<=[{SPACES}])(?=[^{SPACES}])")
-    part = F.array_join(F.flatten(F.transform(held, lambda piece: F.slice(words, (piece["start"] + 1).cast("int"), piece["n"].cast("int")))), "")
-    whole = F.aggregate(held, F.lit(0).cast("bigint"), lambda total, piece: total + piece["n"]) == turns["_size"]
-    return rows.select(*[F.when(whole, own).otherwise(part).alias(c) if c == text else documents[c] for c in documents.columns])
+    cut = lambda words: F.transform(runs, lambda run: F.array_join(F.slice(words, (run["start"] + 1).cast("int"), (run["end"] - run["start"]).cast("int")), ""))
+    # as the one element of an array, the words are split once for all runs
+    parts = F.flatten(F.transform(F.array(words), cut))
+    whole = (runs[0]["start"] == 0) & (runs[0]["end"] == turns["_size"])
+    return rows.select(*[F.explode(F.when(whole, F.array(own)).otherwise(parts)).alias(c) if c == text else documents[c] for c in documents.columns])

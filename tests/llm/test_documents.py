@@ -187,6 +187,15 @@ def test_mix_meets_targets_and_limits(spark, documents, corpus):
     assert all(texts[r.doc_id] == r.taken for r in rows if copies[corpus[r.doc_id][1]] == 1)
 
 
+def test_mixed_texts_have_no_gaps(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(400)), f"s{i % 3}") for i in range(30)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(mixed) > 30
+    for row in mixed:
+        own = [int(word[1:]) for word in row.text.split()]
+        assert own == list(range(own[0], own[0] + len(own)))
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 90), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.targets(sizes).collect()}
