@@ -71,11 +71,29 @@ def near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.where(F.levenshtein("line", "other", EDITS) >= 0).select("id", "by")
 
 
+def repeats(near: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines (id) within EDITS edits of an earlier one that stays, from pairs (id, by) with `by` the earlier one.
+
+    Each round settles the lines without an undecided earlier one: they stay, and the lines near them go.
+    """
+    pairs = scratch.store("pairs-0", near.distinct())
+    gone, step = pairs.select("id").limit(0), 0
+    while not pairs.isEmpty():
+        stay = pairs.select("by").distinct().join(pairs.select(F.col("id").alias("by")).distinct(), "by", "left_anti")
+        now = scratch.store(f"gone-{step}", pairs.join(stay, "by").select("id").distinct())
+        gone = gone.unionByName(now)
+        rest = pairs.join(now, "id", "left_anti").join(now.select(F.col("id").alias("by")), "by", "left_anti")
+        pairs = scratch.store(f"pairs-{step + 1}", rest.select("id", "by"))
+        scratch.drop(f"pairs-{step}")
+        step += 1
+    return gone
+
+
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents without lines that repeat an earlier one; two columns are added or replaced, n_lines and n_dropped.
 
     Lines stand in the order of `key` (null last) and of their texts.  A line goes if an equal line comes earlier, or
-    one within EDITS edits, if both have LEAST characters.  Blank lines stay and are not counted.  A null text stays
+    one within EDITS edits that stays itself, if both have LEAST characters.  Blank lines stay and are not counted.  A null text stays
     null.  Rows that repeat both key and text all keep the lines that the first of them keeps.
     """
     scratch = Scratch(documents.sparkSession)
@@ -84,7 +102,8 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
     distinct = scratch.store("distinct", distinct.withColumn("length", F.length("line")))
     firsts = distinct.select("id", "first")
     near = near_lines(distinct, scratch).join(firsts, "id").join(firsts.select(F.col("id").alias("by"), F.col("first").alias("other")), "by")
-    later = near.select(F.when(F.col("first") < F.col("other"), F.col("by")).otherwise(F.col("id")).alias("id")).distinct()
+    ahead = F.struct("first", "id") < F.struct("other", "by")
+    later = repeats(near.select(F.when(ahead, F.col("by")).otherwise(F.col("id")).alias("id"), F.when(ahead, F.col("id")).otherwise(F.col("by")).alias("by")), scratch)
     known = distinct.select("id", "more", "first").join(later.withColumn("later", F.lit(True)), "id", "left")
     judged = lines.drop("line").join(known, ["id", "more"])
     dropped = F.collect_list(F.when(F.col("later").isNotNull() | (F.col("place") != F.col("first")), F.col("place.at")))

@@ -100,11 +100,17 @@ def test_repeated_lines(spark):
             long = [s for s in seen if min(len(s), len(line)) >= line_duplicates.LEAST and abs(len(s) - len(line)) <= 2]
             if not line.strip() or line not in seen and not any(distance(line, s) <= 2 for s in long):
                 kept.append(line)
-            if line.strip():
-                seen.append(line)
+                if line.strip():
+                    seen.append(line)
         assert got[i] == (None if text is None else "\n".join(kept))
 
 
+def test_lines_go_only_for_lines_that_stay(spark):
+    chain = ["a" * 2 * k + "b" * (30 - 2 * k) for k in range(7)]  # each two edits from the next
+    got = line_duplicates.without_repeats(spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string"))
+    assert [row.doc_id for row in got.orderBy("doc_id").collect() if row.text] == [0, 2, 4, 6]
+
+
 PERSONAL = [  # made up for this test
     "mail a.b+c@mail.example.com, x@y and @z.com or a@b.c@d.example.org now",
     "host 10.0.0.255 not 10.0.0.256 nor 1.2.3 but 1.2.3.4.5.6.7.8",
