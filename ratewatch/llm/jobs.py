@@ -16,8 +16,11 @@ from ratewatch.llm import (
     near_duplicates,
     neighbours,
     packing,
+    periodic_runs,
     quality_model,
     quality_rules,
+    set_join,
+    source_audit,
     toxicity,
 )
 
@@ -108,3 +111,28 @@ def text_log_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth one."""
     return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents each one is linked with by 3-word shingles that are 90 % the same; no link is missed."""
+    return set_join.similar_groups(table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source is from its language's other sources, and the terms that stand out in it."""
+    return source_audit.audit(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Per document, the runs of words that repeat with a period, the one with most periods, and a digest of the text without repeats."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("f")).select("doc_id", "f.*")
+    found = found.withColumn("best", periodic_runs.longest_repeat(F.col("runs")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -4,20 +4,20 @@ One hash per shingle serves all places of a signature (one-permutation
 hashing); an empty place borrows from a random filled one (optimal
 densification).  Signatures are cut into bands, and texts that agree on a band
 share a bucket.  A bucket's candidates form a star: every member is compared
-with one hub, on the full shingle sets.  A bucket whose members are not all
-connected by then gets other hubs, until none is left that could link two of its
-components.  So a large group of copies takes few pairs, and no link between
-texts that share a bucket is lost.
+with one hub, on the full shingle sets.  What a star leaves open is found by
+what its members share outside the hub (see `linkage`).  So a large group of
+copies takes few pairs, and no link between texts that share a bucket is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.llm.components import components
+from ratewatch.llm.linkage import links, shared_buckets
 from ratewatch.llm.scratch import Scratch
 from ratewatch.llm.words import Texts, mix, text_udf, windows
 
@@ -47,6 +47,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def mark(shingles: np.ndarray) -> np.uint64:
+    """One number for a set."""
+    return mix(shingles).sum()
+
+
 def _sketches(column: pa.Array, words: int) -> dict:
     sets = shingle_sets(Texts(column), words)
     full = [i for i, shingles in enumerate(sets) if len(shingles)]
@@ -58,95 +63,55 @@ def _sketches(column: pa.Array, words: int) -> dict:
     first = pa.array(np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]), pa.int32())
     return {
         "n": sizes,
-        "mark": np.array([mix(shingles).sum() for shingles in sets], np.uint64).view(np.int64),
-        "bands": pa.ListArray.from_arrays(first, pa.array(bands.ravel().view(np.int64))),
+        "mark": np.array([mark(shingles) for shingles in sets], np.uint64).view(np.int64),
+        "buckets": pa.ListArray.from_arrays(first, pa.array(bands.ravel().view(np.int64))),
     }
 
 
 def _sets(column: pa.Array, words: int) -> dict:
     sets = shingle_sets(Texts(column), words)
     first = pa.array(np.concatenate([[0], np.cumsum([len(shingles) for shingles in sets])]), pa.int32())
-    return {"shingles": pa.ListArray.from_arrays(first, pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))}
+    return {
+        "mark": np.array([mark(shingles) for shingles in sets], np.uint64).view(np.int64),
+        "items": pa.ListArray.from_arrays(first, pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))),
+    }
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key, n_shingles and component_id, the least key that links lead to.
+def linked_groups(documents: DataFrame, sketch, words: int, percent: int, text: str, key: str) -> DataFrame:
+    """key, n_shingles and component_id of every document, for the buckets that `sketch` gives.
 
-    Documents are linked if their sets of distinct `words`-word shingles have at least `percent` per cent of their
-    union in common.  A text of fewer words is one shingle.  An empty or null text has none and is linked with
-    nothing.  `key` is a bigint; of rows that repeat a key all count as one document for their links, with each
-    row's own n_shingles.  Rows without a key have no component.  Other columns are not read.
+    `sketch` turns the text column into a struct of n, mark and buckets: the
+    size of its shingle set, a number for the set, and where it may meet others.
     """
     scratch = Scratch(documents.sparkSession)
     texts = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sketch = text_udf(lambda column: _sketches(column, words), "n bigint, mark bigint, bands array<bigint>")
     sketches = scratch.store("sketches", texts.select("id", sketch("text").alias("s")).select("id", "s.*"))
 
-    # texts with the same set, or the same key, are one from here on
-    equal = sketches.where("n > 0 AND id IS NOT NULL").groupBy("mark", "n").agg(F.min("id").alias("b"), F.min_by("bands", "id").alias("bands"))
-    equal = scratch.store("equal", equal)
-    same = sketches.where("n > 0").join(equal.select("mark", "n", "b"), ["mark", "n"]).where("id <> b").select(F.col("id").alias("a"), "b")
-
-    entries = equal.select(F.col("b").alias("id"), "n", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    entries = entries.join(shared.select("bucket"), "bucket")
-    entries = scratch.store("entries-0", entries.select("bucket", "id", "n", F.col("n").alias("most"), F.lit(0.0).alias("near"), F.col("id").alias("root"), F.lit(1).alias("group")))
-    ids = entries.select("id", "n").distinct()
-    find = text_udf(lambda column: _sets(column, words), "shingles array<bigint>")
-    sets = texts.join(ids, "id").select("id", "n", find("text").alias("s")).select("id", "n", "s.shingles").where("size(shingles) = n").dropDuplicates(["id"])
-    sets = scratch.store("sets", sets.select("id", "shingles"))
-
-    links, step = None, 0
-    while not entries.isEmpty():
-        # first any member, then the one most like it; from then on those of the smallest components, eight times as many each time
-        order = [F.desc("near"), F.col("id")] if step < 2 else [F.col("group"), F.desc("near"), F.col("id")]
-        hubs = entries.withColumn("_n", F.row_number().over(Window.partitionBy("bucket").orderBy(*order))).where(F.col("_n") <= 8 ** max(0, step - 2))
-        hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "n", "most", "root")])
-        # the two share no more than either can share with anyone
-        common = F.least("most", "hub_most")
-        possible = common * 100 >= (F.col("n") + F.col("hub_n") - common) * percent
-        stars = entries.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & possible)
-        pairs = stars.select(F.greatest("id", "hub_id").alias("a"), F.least("id", "hub_id").alias("b")).distinct()
-        left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        union = F.size("of_a") + F.size("of_b") - common
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", (common / union).alias("near"), (100 * common >= percent * union).alias("linked"))
-        compared = scratch.store(f"compared-{step}", compared)
-        found = compared.where("linked").select("a", "b")
-        if links is None or not found.isEmpty():
-            links = components(found if links is None else links.unionByName(found), scratch, f"links-{step}")
-
-        # hubs are done; a bucket stays only while its other members lie in several components
-        rest = entries.join(hubs.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
-        seen = compared.select(F.col("a").alias("id"), "near").unionByName(compared.select(F.col("b").alias("id"), "near")).groupBy("id").agg(F.max("near").alias("best"))
-        root = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        rest = rest.drop("root", "group", "most").join(seen, "id", "left").join(root, "id", "left")
-        rest = rest.select("bucket", "id", "n", F.greatest("near", F.coalesce("best", F.lit(0.0))).alias("near"), F.coalesce("root", "id").alias("root"))
-        rest = scratch.store(f"rest-{step}", rest)
-        entries = scratch.store(f"entries-{step + 1}", _open(rest, sets, percent))
-        scratch.drop(f"entries-{step}", f"compared-{step}", f"rest-{step}")
-        step += 1
-
-    links = same if links is None else links.unionByName(same)
-    roots = components(links, scratch, "roots").select(F.col("a").alias("id"), F.col("b").alias("root"))
+    # texts with the same set are one from here on, named by the set's mark
+    full = sketches.where("n > 0 AND id IS NOT NULL")
+    equal = scratch.store("equal", full.groupBy("mark").agg(F.min("id").alias("id"), F.min_by("buckets", "id").alias("buckets")))
+    entries = shared_buckets(equal.select(F.col("mark").alias("id"), F.explode("buckets").alias("bucket")), scratch)
+    open_sets = entries.select(F.col("id").alias("mark"), "weight").distinct().join(equal.select("mark", "id"), "mark")
+    find = text_udf(lambda column: _sets(column, words), "mark bigint, items array<bigint>")
+    # an id may stand for several texts: the mark tells which is meant
+    sets = texts.join(open_sets, "id").select("mark", "weight", find("text").alias("s")).where("s.mark = mark")
+    sets = scratch.store("sets", sets.select(F.col("mark").alias("id"), "weight", "s.items").dropDuplicates(["id"]))
+
+    found = links(entries, sets, percent, scratch)
+    least = equal.select("mark", "id")
+    found = found.join(least.toDF("a", "id_a"), "a").join(least.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    same = full.select("mark", F.col("id").alias("a")).join(least.toDF("mark", "b"), "mark").where("a <> b").select("a", "b")
+    roots = components(found.unionByName(same), scratch, "roots").select(F.col("a").alias("id"), F.col("b").alias("root"))
     return sketches.join(roots, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
 
 
-def _open(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The entries of buckets that may still link two components.
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: key, n_shingles and component_id, the least key that links lead to.
 
-    Shingles that no other text in such a bucket has bound what a text can share: one with too many is linked with none.
+    Documents are linked if their sets of distinct `words`-word shingles have at least `percent` per cent of their
+    union in common.  A text of fewer words is one shingle.  An empty or null text has none and is linked with
+    nothing.  `key` is a bigint; of rows that repeat a key all count as one document for their links, with each
+    row's own n_shingles.  Rows without a key have no component.  Other columns are not read.
     """
-
-    def several(rows: DataFrame) -> DataFrame:
-        span = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high")
-        return rows.join(span.select("bucket", "least"), "bucket")
-
-    rows = several(entries)
-    own = sets.join(rows.select("id").distinct(), "id").select("id", F.explode("shingles").alias("shingle"))
-    own = own.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("*").alias("own"))
-    rows = rows.join(own, "id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
-    possible = F.col("most") * 100 >= (F.col("n") + F.greatest("least", "most") - F.col("most")) * percent
-    rows = several(rows.where(possible).drop("least"))
-    groups = rows.groupBy("bucket", "root").agg(F.count("*").cast("int").alias("group"))
-    return rows.join(groups, ["bucket", "root"]).select("bucket", "id", "n", "most", "near", "root", "group")
+    sketch = text_udf(lambda column: _sketches(column, words), "n bigint, mark bigint, buckets array<bigint>")
+    return linked_groups(documents, sketch, words, percent, text, key)
