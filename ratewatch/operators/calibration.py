@@ -78,6 +78,11 @@ def key_percentiles(
         )
     else:
         per = exact_percentile(elig, "error_rate", PERCENTILE, by=[*keys, "scope"], accuracy=accuracy)
+    return percentiles_by_scope(per, keys)
+
+
+def percentiles_by_scope(per: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """pct_n and pct of the scopes ip and url side by side: ip_n, ip_p, url_n, url_p."""
     s = F.col("scope")
     return per.groupBy(*keys).agg(
         F.max(F.when(s == "ip", F.col("pct_n"))).alias("ip_n"),
@@ -97,12 +102,15 @@ def calibrate(
     by: Sequence[str] = (),
     record_counts: DataFrame | None = None,
     approximate: bool = False,
+    percentiles: DataFrame | None = None,
 ) -> DataFrame:
     """Calibrated thresholds per group (one row when `by` is empty).
 
     stats: long table with a global row per group.  record_counts: optional
     (by..., records) to tell an empty topic from one without valid lines; when
-    absent a group with no requests counts as having no records.
+    absent a group with no requests counts as having no records.  percentiles:
+    those of the keys' error rates (see percentiles_by_scope) where they are
+    known already; stats then needs the global rows only.
     """
     keys = _keys_of(by)
     st = _with_all(stats, by)
@@ -122,7 +130,7 @@ def calibrate(
         )
     else:
         overall = overall.withColumn("records", F.col("total_logs"))
-    pct = key_percentiles(stats, by, approximate=approximate)
+    pct = percentiles if percentiles is not None else key_percentiles(stats, by, approximate=approximate)
     joined = overall.join(pct if by else F.broadcast(pct), keys, "left")
 
     method = (

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.rates import error_rate
@@ -29,29 +31,40 @@ def timed_requests(spark: SparkSession, data_dir: str, keep=TIMED_INPUT) -> Data
     return requests(spark, data_dir, keep=keep).where(F.col("event_time").isNotNull())
 
 
-def whole_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long statistics table of the whole history, with `records` (topic positions) per row.
+def record_stats(records: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """(by..., scope, key, total, errors, records): requests and errors per key, and on global rows all topic positions.
 
-    One scan, one de-duplication and one aggregate: every position yields a
-    global row (counting records, and requests among them) and each parsed one
-    a client and a target row.  The global row is present even for an empty
-    topic.
+    One scan, one de-duplication and one aggregate.  A batch without any record
+    has no row.
     """
-    fields = parsed_fields(log_records(spark, data_dir)).select(
-        "partition", "offset", "ip", "url", "is_error", F.col("status").isNotNull().alias("parsed")
-    ).distinct()
+    parsed = F.col("status").isNotNull()
+    fields = parsed_fields(records).select("partition", "offset", *by, "ip", "url", "is_error", parsed.alias("parsed")).distinct()
     parsed = F.col("parsed")
     pairs = F.array(
         F.struct(F.lit("global").alias("scope"), F.lit(None).cast("string").alias("key")),
         F.when(parsed, F.struct(F.lit("ip").alias("scope"), F.col("ip").alias("key"))),
         F.when(parsed, F.struct(F.lit("url").alias("scope"), F.col("url").alias("key"))),
     )
-    rows = fields.select("parsed", "is_error", F.inline(F.filter(pairs, lambda x: x.isNotNull())))
-    agg = rows.groupBy("scope", "key").agg(
+    groups = fields.drop("partition", "offset", "ip", "url", "is_error", "parsed").columns
+    rows = fields.select(*groups, "parsed", "is_error", F.inline(F.filter(pairs, lambda x: x.isNotNull())))
+    return rows.groupBy(*groups, "scope", "key").agg(
         F.count_if(parsed).alias("total"),
         F.count_if(parsed & F.col("is_error")).alias("errors"),
         F.count(F.lit(1)).alias("records"),
     )
+
+
+def whole_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long statistics table of the stored log topic; see topic_stats."""
+    return topic_stats(log_records(spark, data_dir))
+
+
+def topic_stats(log: DataFrame) -> DataFrame:
+    """The long statistics table of some topic records, with `records` (topic positions) per row.
+
+    The global row is present even for an empty topic.
+    """
+    agg = record_stats(log)
     glob = agg.where(F.col("scope") == "global").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total", "errors", "records")]
     )
@@ -62,12 +75,17 @@ def whole_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(stats, record_counts) of the whole history, computed once and fixed.
+    """(stats, record_counts) of the whole stored history; see snapshot."""
+    return snapshot(log_records(spark, data_dir))
+
+
+def snapshot(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stats, record_counts) of some topic records, computed once and fixed.
 
     Calibration reads the statistics several times; fixing them (a checkpoint
     in the shared folder) keeps the topic to one scan and every pass on the
     same snapshot.
     """
-    stats = materialize(whole_history_stats(spark, data_dir))
+    stats = materialize(topic_stats(log))
     counts = stats.where(F.col("scope") == "global").select("records")
     return stats, counts

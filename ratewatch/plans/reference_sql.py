@@ -1,4 +1,4 @@
-"""DuckDB statements stating what several registered queries return.
+"""What many of the jobs return, as SQL for DuckDB; the tests hold the jobs against it.
 
 Tables are registered as views under their names (log_records, alert_records,
 policy_files).
@@ -108,7 +108,7 @@ alerts AS (
 
 ALERT_COLS = "window_start, type, key, severity, value, threshold, total_requests, message"
 
-ORACLES = {
+STATEMENTS = {
     "parse_log_lines": _with(
         "x AS (SELECT 1) SELECT \"partition\", \"offset\", record_time, event_time, ip, method, url, status, size, is_error, log_line FROM req"
     ),
@@ -279,7 +279,7 @@ balerts AS (
      OR (scope = 'url' AND total >= 3 AND errors / total > 0.5))
 """
 
-ORACLES.update(
+STATEMENTS.update(
     {
         "log_history_ingest": _with(
             "x AS (SELECT 1) SELECT \"partition\", \"offset\", record_time, event_time, ip, method, url, status, size, is_error, log_line, "
@@ -321,12 +321,12 @@ ORACLES.update(
     }
 )
 
-ORACLES["calibrated_daily_alerts"] = _with(
+STATEMENTS["calibrated_daily_alerts"] = _with(
     KEYED + "," + GLOBAL_ROW + "," + CALIBRATION + ","
     + _window_alerts("1 day", 'SELECT "global" AS g, ip AS i, url AS u FROM cal')
     + " SELECT window_start, type, key, severity, value, threshold, total_requests FROM alerts"
 )
-ORACLES["backtest_window_volume"] = _with(
+STATEMENTS["backtest_window_volume"] = _with(
     KEYED + "," + GLOBAL_ROW + "," + CALIBRATION + ","
     + _window_alerts("10 seconds", 'SELECT "global" AS g, ip AS i, url AS u FROM cal')
     + """ SELECT (window_start AT TIME ZONE 'UTC')::DATE AS day, scope, count(*)::BIGINT AS alerts,
@@ -368,9 +368,9 @@ dedup AS (
   FROM ident GROUP BY batch_id, type, key)
 """
 
-ORACLES["alert_record_decode"] = "WITH " + ALERTS_DECODED + " SELECT * FROM decoded"
-ORACLES["alert_feed_dedup"] = "WITH " + ALERTS_DECODED + " SELECT * FROM dedup"
-ORACLES["alert_daily_digest"] = (
+STATEMENTS["alert_record_decode"] = "WITH " + ALERTS_DECODED + " SELECT * FROM decoded"
+STATEMENTS["alert_feed_dedup"] = "WITH " + ALERTS_DECODED + " SELECT * FROM dedup"
+STATEMENTS["alert_daily_digest"] = (
     "WITH " + ALERTS_DECODED
     + """ SELECT (first_record_time AT TIME ZONE 'UTC')::DATE AS day, type, severity, count(*)::BIGINT AS alerts,
       count(DISTINCT key)::BIGINT AS distinct_keys FROM dedup GROUP BY 1, 2, 3"""
@@ -382,7 +382,7 @@ bounds AS (SELECT max(event_time) AS window_end, max(event_time) - INTERVAL 30 M
 wreq AS (SELECT t.* FROM treq t, bounds b WHERE t.event_time > b.window_start AND t.event_time <= b.window_end),
 """
 
-ORACLES["calibration_lookback"] = _with(
+STATEMENTS["calibration_lookback"] = _with(
     _LOOKBACK_WINDOW
     + _calibration_by("1", "wreq")
     + """ SELECT coalesce(c."global", 0.1) AS "global", coalesce(c.ip, 0.3) AS ip, coalesce(c.url, 0.5) AS url,
@@ -392,7 +392,7 @@ ORACLES["calibration_lookback"] = _with(
       FROM bounds b LEFT JOIN gcal c ON true"""
 )
 
-ORACLES["lookback_backtest"] = _with(
+STATEMENTS["lookback_backtest"] = _with(
     _LOOKBACK_WINDOW
     + _calibration_by("1", "wreq")
     + """, wk AS (
@@ -409,7 +409,7 @@ ORACLES["lookback_backtest"] = _with(
       FROM bt"""
 )
 
-ORACLES["calibration_fallbacks"] = _with(
+STATEMENTS["calibration_fallbacks"] = _with(
     """firsts AS (SELECT *, row_number() OVER (ORDER BY "partition", "offset") AS pos FROM req QUALIFY pos <= 100),
     sized AS (SELECT f.*, n FROM firsts f, (VALUES (99), (100)) v(n) WHERE pos <= n),
     """
@@ -417,3 +417,49 @@ ORACLES["calibration_fallbacks"] = _with(
     + """ SELECT 0 AS n, 'default_values' AS method, 0.1 AS "global", 0.3 AS ip, 0.5 AS url, 0::BIGINT AS total_logs
       UNION ALL SELECT g::INTEGER, method, "global", ip, url, total_logs FROM gcal"""
 )
+
+STATEMENTS["daily_traffic_report"] = _with(
+    """d AS (SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS day FROM treq)
+    SELECT day, method, status, count(*)::BIGINT AS requests, sum(coalesce(size, 0))::DECIMAL(38,0) AS bytes, count(DISTINCT ip)::BIGINT AS clients
+    FROM d GROUP BY day, method, status"""
+)
+
+STATEMENTS["incident_attribution"] = _with(
+    _window_alerts("1 hour")
+    + """, hours AS (SELECT window_start AS h, epoch(window_start) // 3600 - row_number() OVER (ORDER BY window_start) AS run FROM alerts WHERE scope = 'global'),
+    incidents AS (SELECT min(h) AS episode_start, max(h) + INTERVAL 1 HOUR AS episode_end FROM hours GROUP BY run),
+    tagged AS (SELECT t.*, i.episode_start, i.episode_end FROM treq t LEFT JOIN incidents i ON t.event_time >= i.episode_start AND t.event_time < i.episode_end),
+    keys AS (SELECT *, 'ip' AS scope, ip AS key FROM tagged UNION ALL SELECT *, 'url', url FROM tagged),
+    inside AS (SELECT episode_start, episode_end, scope, key, count(*)::BIGINT AS total, count_if(is_error)::BIGINT AS errors
+               FROM keys WHERE episode_start IS NOT NULL GROUP BY ALL HAVING count_if(is_error) > 0),
+    usual AS (SELECT scope, key, count_if(is_error) / count(*) AS usual_error_rate FROM keys WHERE episode_start IS NULL GROUP BY ALL)
+    SELECT episode_start, episode_end, scope, (row_number() OVER w)::INTEGER AS rank, key, total, errors,
+      errors / sum(errors) OVER (PARTITION BY episode_start, scope) AS error_share, usual_error_rate
+    FROM inside LEFT JOIN usual USING (scope, key)
+    WINDOW w AS (PARTITION BY episode_start, scope ORDER BY errors DESC, total, key) QUALIFY rank <= 5"""
+)
+
+STATEMENTS["walk_forward_backtest"] = _with(
+    """dated AS (SELECT *, (record_time AT TIME ZONE 'UTC')::DATE AS day FROM req),
+    days AS (SELECT day, count(*) AS total, count_if(is_error) / count(*) AS rate FROM dated GROUP BY day),
+    known AS (SELECT d.day AS before, r.* FROM dated r JOIN days d ON r.day < d.day),
+    """
+    + _calibration_by("before", "known")
+    + """, used AS (
+      SELECT day, days.total, rate, coalesce("global", 0.1) AS "global", coalesce(ip, 0.3) AS ip, coalesce(url, 0.5) AS url,
+        CASE WHEN method IS NOT NULL THEN method
+             WHEN EXISTS (SELECT 1 FROM rec WHERE (record_time AT TIME ZONE 'UTC')::DATE < day) THEN 'insufficient_data' ELSE 'default_values' END AS method
+      FROM days LEFT JOIN gcal ON g = day),
+    dk AS (
+      SELECT day, ip AS key, 'ip' AS scope, count(*) AS total, count_if(is_error) / count(*) AS r FROM dated GROUP BY ALL
+      UNION ALL SELECT day, url, 'url', count(*), count_if(is_error) / count(*) FROM dated GROUP BY ALL),
+    hits AS (
+      SELECT u.*, rate > "global" AS global_alert,
+        (SELECT count(*) FROM dk WHERE dk.day = u.day AND scope = 'ip' AND dk.total >= 5 AND r > u.ip)::BIGINT AS ip_alerts,
+        (SELECT count(*) FROM dk WHERE dk.day = u.day AND scope = 'url' AND dk.total >= 3 AND r > u.url)::BIGINT AS url_alerts
+      FROM used u)
+    SELECT day, method, "global", ip, url, total::BIGINT AS total_logs, global_alert, ip_alerts, url_alerts,
+      (global_alert::INTEGER + ip_alerts + url_alerts)::BIGINT AS total_alerts,
+      (global_alert::INTEGER + ip_alerts + url_alerts) / greatest(total / 100, 1) * 100 AS estimated_alert_rate
+    FROM hits"""
+)

@@ -1,4 +1,4 @@
-"""Compare a registered query with its DuckDB statement over the same tables."""
+"""Compare a job's result with that of a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
