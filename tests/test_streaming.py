@@ -1,4 +1,5 @@
 import os
+import random
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from ratewatch.sources.topic import RECORD_SCHEMA
 from ratewatch.streaming.batches import judge
 from ratewatch.operators.rules import rules_frame
 from ratewatch.streaming.ingest import read_request_table, start_ingest
-from ratewatch.streaming.monitor import folder_publisher, read_alerts, read_metrics, start_monitor
+from ratewatch.streaming.monitor import folder_publisher, read_alerts, read_metrics, recover, run_to_end
 
+THRESHOLDS = {"global": 0.1, "ip": 0.3, "url": 0.5}
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
@@ -41,16 +43,13 @@ def _stream(spark, folder):
 
 
 def _run(spark, stage, sink, ckpt, **kw):
-    q = start_monitor(
+    run_to_end(
         _stream(spark, stage),
-        {"global": 0.1, "ip": 0.3, "url": 0.5},
+        THRESHOLDS,
         sink,
         ckpt,
-        publish=folder_publisher(os.path.join(sink, "topic")),
-        trigger={"availableNow": True},
-        **kw,
+        **{"publish": folder_publisher(os.path.join(sink, "topic"))} | kw,
     )
-    q.awaitTermination()
 
 
 def _alerts(spark, sink):
@@ -94,25 +93,46 @@ def test_stream_equals_batch_judging(spark, scratch):
     assert batch == _alerts(spark, sink) == EXPECTED
 
 
-def test_failing_publish_skips_only_that_batch(spark, scratch):
+def test_failed_intervals_are_set_aside_and_judged_later(spark, scratch):
     stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
     _stage(spark, stage, _batch_lines(6))
     good = folder_publisher(os.path.join(sink, "topic"))
 
     def flaky(payloads, spark_batch):
-        if spark_batch == 1:
-            raise ConnectionError("made-up outage for the test")
         good(payloads, spark_batch)
+        if spark_batch == 2:  # an outage made up for the test, after some alerts went out
+            raise ConnectionError("alert topic unreachable")
 
-    q = start_monitor(
-        _stream(spark, stage), {"global": 0.1, "ip": 0.3, "url": 0.5}, sink, ckpt,
-        publish=flaky, trigger={"availableNow": True}, on_error="skip",
-    )
-    q.awaitTermination()
-    got = _alerts(spark, sink)
-    assert [a for a in EXPECTED if a[0] != 1] == got
+    # interval 1 is complete, and judged, when interval 2 has arrived
+    _run(spark, stage, sink, ckpt, publish=flaky, on_error="skip")
+    assert _alerts(spark, sink) == [a for a in EXPECTED if a[0] != 1]
     status = {r.batch_id: r.status for r in read_metrics(spark, sink).collect()}
-    assert status[1] == "skipped" and status[0] == "ok"
+    assert status == {i: "skipped" if i == 1 else "ok" for i in range(6)}
+    assert [recover(spark, THRESHOLDS, sink, good) for _ in range(2)] == [1, 0]
+    assert _alerts(spark, sink) == EXPECTED
+    assert spark.read.text(os.path.join(sink, "topic")).count() == len(EXPECTED)
+    assert {r.status for r in read_metrics(spark, sink).where("batch_id = 1").collect()} == {"recovered"}
+
+
+def test_the_detector_outlasts_errors_in_parsing_and_numbering(spark, scratch, monkeypatch):
+    from ratewatch.streaming import monitor
+
+    for name, failing in (("batch_fields", 1), ("number_intervals", 3)):
+        stage, sink, ckpt = (os.path.join(scratch, name, x) for x in ("stage", "sink", "ckpt"))
+        _stage(spark, stage, _batch_lines(6))
+        real, calls = getattr(monitor, name), []
+
+        def broken(*args, real=real, calls=calls, failing=failing):
+            calls.append(1)
+            if len(calls) == failing:
+                raise ValueError("made up for the test")
+            return real(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(monitor, name, broken)
+            _run(spark, stage, sink, ckpt, on_error="skip")
+        recover(spark, THRESHOLDS, sink)
+        assert _alerts(spark, sink) == EXPECTED
 
 
 def test_failing_publish_stops_the_detector_by_default(spark, scratch):
@@ -122,18 +142,37 @@ def test_failing_publish_stops_the_detector_by_default(spark, scratch):
     def broken(payloads, spark_batch):
         raise ConnectionError("made-up outage for the test")
 
-    q = start_monitor(
-        _stream(spark, stage), {"global": 0.1, "ip": 0.3, "url": 0.5}, sink, ckpt,
-        publish=broken, trigger={"availableNow": True},
-    )
     try:
-        q.awaitTermination()
+        _run(spark, stage, sink, ckpt, publish=broken)
         raised = False
     except Exception:
         raised = True
     assert raised
 
 
+def test_any_cut_of_the_topic_gives_the_same_alerts(spark, scratch):
+    """Rows dealt to files at random, with copies in later files, as one file after the other."""
+    rng = random.Random(8)
+    rows = []
+    for b, lines in enumerate(_batch_lines(6)):
+        for i, text in enumerate(lines):
+            part = i % 2
+            rows.append(("http-logs", part, sum(r[1] == part for r in rows), BASE + timedelta(seconds=10 * b + 0.001 * i), bytearray(text.encode())))
+    for cut in range(3):
+        stage, sink, ckpt = (os.path.join(scratch, str(cut), x) for x in ("stage", "sink", "ckpt"))
+        files = [[] for _ in range(5)]
+        for i, row in enumerate(rows):
+            first = (rng.randrange(5), row[1] * 2, min(4, i // 7))[cut]
+            files[first].append(row)
+            if rng.random() < 0.4:
+                files[rng.randrange(first, 5)].append(row)
+        for k, part in enumerate(files):
+            spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, f"{k:04d}"))
+        _run(spark, stage, sink, ckpt, first_offsets={0: 0, 1: 0})
+        assert _alerts(spark, sink) == EXPECTED
+        assert sorted((r.batch_id, r.records) for r in read_metrics(spark, sink).collect()) == [(0, 10), (1, 5), (2, 3), (3, 5), (4, 3), (5, 3)]
+
+
 def test_start_at_skips_the_backlog(spark, scratch):
     stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
     _stage(spark, stage, _batch_lines(6))
@@ -159,7 +198,7 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert rows.where(F.col("event_date").isNull()).count() == 0
 
 
-def test_an_interval_cut_by_a_trigger_is_judged_once_when_held_open(spark, scratch):
+def test_an_interval_cut_by_a_trigger_is_judged_once(spark, scratch):
     stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
     mixed = _batch_lines(2)[1]
     rows = []
@@ -169,26 +208,26 @@ def test_an_interval_cut_by_a_trigger_is_judged_once_when_held_open(spark, scrat
     later = [("http-logs", 0, 99, BASE + timedelta(seconds=40), bytearray(_batch_lines(1)[0][0].encode()))]
     for name, part in (("0000", rows[:2]), ("0001", rows[2:]), ("0002", later)):
         spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, name))
-    _run(spark, stage, sink, ckpt, hold_open_interval=True)
+    _run(spark, stage, sink, ckpt)
     assert _alerts(spark, sink) == [
         (0, "GLOBAL_ERROR_RATE", None, "HIGH"),
         (0, "IP_ERROR_RATE", "10.9.9.9", "HIGH"),
         (0, "URL_ERROR_RATE", "/x", "MEDIUM"),
     ]
     metrics = sorted((r.batch_id, r.records) for r in read_metrics(spark, sink).collect())
-    assert metrics == [(0, 5)]
+    assert metrics == [(0, 5), (1, 1)]
 
 
 def test_intervals_are_numbered_in_time_order(spark):
-    from ratewatch.streaming.batches import batch_fields, interval_ids
+    from ratewatch.streaming.batches import batch_fields, number_intervals
 
     # intervals spread over three days, several records in some of them
     times = [BASE + timedelta(seconds=10 * (i * 37 % 900) + 86_400 * (i % 3)) for i in range(400)]
     rows = [("http-logs", i % 3, i, ts, bytearray(line(status=200 + i % 300).encode())) for i, ts in enumerate(times)]
-    ids, n, newest = interval_ids(batch_fields(spark.createDataFrame(rows, RECORD_SCHEMA)), base=5)
+    ids = number_intervals(batch_fields(spark.createDataFrame(rows, RECORD_SCHEMA)), base=5)
     numbered = sorted((r.batch_start, r.batch_id) for r in ids.collect())
-    assert n == len(numbered) == len(set(times)) and newest == numbered[-1][0]
-    assert [number for _, number in numbered] == list(range(5, 5 + n))
+    assert len(numbered) == len(set(times))
+    assert [number for _, number in numbered] == list(range(5, 5 + len(numbered)))
 
 
 def _records(spark, offsets, partition=0):
