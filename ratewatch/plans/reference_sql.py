@@ -463,3 +463,22 @@ STATEMENTS["walk_forward_backtest"] = _with(
       (global_alert::INTEGER + ip_alerts + url_alerts) / greatest(total / 100, 1) * 100 AS estimated_alert_rate
     FROM hits"""
 )
+
+# history before 2026-03-16, detector batches of ten seconds of arrival from then on
+STATEMENTS["calibrate_then_monitor"] = _with(
+    "old AS (SELECT * FROM req WHERE record_time < TIMESTAMPTZ '2026-03-16 00:00:00+00'),"
+    + _calibration_by("1", "old")
+    + """, b AS (SELECT *, epoch_us(record_time) // 10000000 AS iv FROM rec WHERE record_time >= TIMESTAMPTZ '2026-03-16 00:00:00+00'),
+    ids AS (SELECT iv, row_number() OVER (ORDER BY iv) - 1 AS batch_id FROM (SELECT DISTINCT iv FROM b)),
+    r AS (SELECT req.*, batch_id FROM req JOIN b USING ("partition", "offset") JOIN ids USING (iv)),
+    k AS (
+      SELECT batch_id, 'GLOBAL_ERROR_RATE' AS type, NULL::VARCHAR AS key, count(*) AS n, count_if(is_error) / count(*) AS value FROM r GROUP BY ALL
+      UNION ALL SELECT batch_id, 'IP_ERROR_RATE', ip, count(*), count_if(is_error) / count(*) FROM r GROUP BY ALL
+      UNION ALL SELECT batch_id, 'URL_ERROR_RATE', url, count(*), count_if(is_error) / count(*) FROM r GROUP BY ALL),
+    rules AS (
+      SELECT 'GLOBAL_ERROR_RATE' AS type, "global" AS threshold, 1 AS least, 0.3 AS high FROM gcal
+      UNION ALL SELECT 'IP_ERROR_RATE', ip, 5, 0.5 FROM gcal UNION ALL SELECT 'URL_ERROR_RATE', url, 3, 0.7 FROM gcal)
+    SELECT batch_id, type, key, CASE WHEN value > high THEN 'HIGH' ELSE 'MEDIUM' END AS severity, value, threshold::DOUBLE AS threshold,
+      CASE WHEN key IS NOT NULL THEN n END::BIGINT AS total_requests
+    FROM k JOIN rules USING (type) WHERE n >= least AND value > threshold"""
+)

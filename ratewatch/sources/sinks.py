@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,10 +46,27 @@ def publish_lines(lines: DataFrame, bootstrap_servers: str, topic: str, column:
     publish_payloads(lines, bootstrap_servers, topic, column)
 
 
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file; readers see the old file or the new one, never a part."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    system = fs.Path(path).getFileSystem(conf)
+    target = system.makeQualified(fs.Path(path))
+    draft = fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = system.create(draft)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+
+
 def write_document(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with each row as one indented JSON object (a one-row frame gives one document)."""
+    """Replace the file at `path` with the one row of `df` as an indented JSON object."""
     doc = F.to_json(F.struct(*df.columns), {"pretty": "true"})
-    df.select(doc.alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    (row,) = df.select(doc.alias("value")).collect()
+    replace_file(df.sparkSession, path, row["value"] + "\n")
 
 
 def materialize(df: DataFrame) -> DataFrame:

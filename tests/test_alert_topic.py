@@ -56,3 +56,28 @@ def test_payload_keys_follow_the_type(spark):
     assert docs["IP_ERROR_RATE"]["ip"] == "10.0.0.1" and docs["IP_ERROR_RATE"]["total_requests"] == 7
     assert docs["URL_ERROR_RATE"]["url"] == "" and "ip" not in docs["URL_ERROR_RATE"]
     assert docs["GLOBAL_ERROR_RATE"]["timestamp"] == "2026-03-31T00:00:00.000000"
+
+
+def test_alerts_come_back_from_the_topic_as_published(spark, small_dir):
+    from ratewatch.plans.alert_jobs import daily_alerts
+    from ratewatch.plans.alert_topic_jobs import alert_topic_round_trip
+
+    got = alert_topic_round_trip(spark, small_dir).collect()
+    want = daily_alerts(spark, small_dir).collect()
+    key = {"IP_ERROR_RATE": "ip", "URL_ERROR_RATE": "url"}
+    columns = ("type", "severity", "value", "threshold", "total_requests", "message")
+    read = [(r.batch_id, r[key[r.type]] if r.type in key else None, *[r[c] for c in columns]) for r in got]
+    assert sorted(read, key=str) == sorted([(int(r.window_start.timestamp() // 86_400), r.key, *[r[c] for c in columns]) for r in want], key=str)
+    assert all(r.valid for r in got) and len({(r.partition, r.offset) for r in got}) == len(got)
+
+
+def test_a_stored_topic_goes_on_where_it_ended(spark, scratch):
+    from ratewatch.sources.stored_topic import append_to_topic, read_topic
+
+    for _ in range(2):
+        append_to_topic(spark.range(50).selectExpr("concat('é', id) AS value").repartition(5), scratch + "/topic", "t", partitions=3)
+    rows = read_topic(spark, scratch + "/topic").collect()
+    assert sorted(bytes(r.value).decode() for r in rows) == sorted([f"é{i}" for i in range(50)] * 2)
+    for p in {r.partition for r in rows}:
+        mine = sorted((r.offset, r.timestamp) for r in rows if r.partition == p)
+        assert [o for o, _ in mine] == list(range(len(mine))) and [t for _, t in mine] == sorted(t for _, t in mine)
