@@ -323,3 +323,11 @@ def test_event_time_windows_drop_records_behind_the_watermark(spark, scratch):
         (0, "IP_ERROR_RATE", "10.1.1.1", 5),
         (0, "URL_ERROR_RATE", "/a", 5),
     ]
+
+
+def test_latency_has_a_row_for_each_micro_batch(spark, small_dir):
+    from ratewatch.plans.stream_jobs import detector_latency
+
+    rows = detector_latency(spark, small_dir, trigger_seconds=1e-6).collect()
+    assert [r.spark_batch for r in rows] == [0] and rows[0].records >= 3_000
+    assert 0 < rows[0].judging_seconds <= rows[0].seconds and not rows[0].within_trigger
