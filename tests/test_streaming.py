@@ -218,6 +218,24 @@ def test_an_interval_cut_by_a_trigger_is_judged_once(spark, scratch):
     assert metrics == [(0, 5), (1, 1)]
 
 
+def test_going_on_after_the_end_replaces_what_was_judged_there(spark, scratch):
+    stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
+    mixed = _batch_lines(2)[1]
+
+    def outage(payloads, spark_batch):
+        raise ConnectionError("made up for the test")
+
+    # one interval arrives in three parts, and the detector ends after each; the first time its alerts can't go out
+    for k, (part, publish) in enumerate(((mixed[:2], outage), (mixed[2:3], None), (mixed[3:], None))):
+        first = (0, 2, 3)[k]
+        rows = [("http-logs", 0, first + i, BASE + timedelta(milliseconds=first + i), bytearray(text.encode())) for i, text in enumerate(part)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(stage, f"{k:04d}"))
+        _run(spark, stage, sink, ckpt, publish=publish, on_error="skip")
+    assert recover(spark, THRESHOLDS, sink) == 0
+    assert _alerts(spark, sink) == [(0, *a[1:]) for a in EXPECTED if a[0] == 1]
+    assert [(r.batch_id, r.records, r.status) for r in read_metrics(spark, sink).collect()] == [(0, 5, "ok")]
+
+
 def test_intervals_are_numbered_in_time_order(spark):
     from ratewatch.streaming.batches import batch_fields, number_intervals
 
