@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from itertools import chain, filterfalse
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,51 +22,77 @@ from tokenizers import Tokenizer
 
 from ratewatch.llm.ranks import running_total
 from ratewatch.llm.scratch import Scratch
-from ratewatch.llm.words import text_udf
+from ratewatch.llm.words import LOWER, Texts, segment_hashes, text_udf
 
 CAPACITY = 4096
 END = np.uint32(1).tobytes()
-#: Words whose ids a worker remembers.
+#: Pieces of words whose ids a worker remembers.
 REMEMBERED = 1 << 20
-_MARKS = ".,!?;:|%$#*&()"
 
-_known: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+_DIGIT = 2
+#: Letters, digits and marks, which the tokenizer never joins.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KIND[ord("0") : ord("9") + 1] = _DIGIT
+#: Words with one of these stay whole: parts of other characters, apostrophes, and what begins a special token.
+_WHOLE = np.zeros(256, bool)
+_WHOLE[[ord("'"), ord("<"), *range(0x80, 0x100)]] = True
 
+_known: dict[str, tuple[Tokenizer, dict[int, bytes]]] = {}
 
-def _parts(word: bytes) -> tuple[str, ...]:
-    """A word cut where the tokenizer cuts it anyway, between marks and letters, so that fewer differ."""
-    text = word.decode()
-    core = text.strip(_MARKS)
-    if not core or "'" in text or "<" in text or "\u03a3" in text or not (core[0].isalnum() and core[-1].isalnum()):
-        return (text,)
-    at = text.index(core)
-    return text[:at], core.lower(), text[at + len(core) :]
 
+def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The words cut where the tokenizer cuts them anyway, so that fewer differ: their bytes end to end and their starts.
 
-def _learn(tokenizer: Tokenizer, ids: dict[bytes, bytes], words: set[bytes]) -> None:
-    parts = {word: _parts(word) for word in words}
-    distinct = list(set().union(*parts.values()))
-    codes = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-    known = {part: array("I", code.ids).tobytes() for part, code in zip(distinct, codes, strict=True)}
-    for word, own in parts.items():
-        ids[word] = b"".join([known[part] for part in own])
+    Letters of the words that are cut are in lower case, as the tokenizer makes them.
+    """
+    raw, sizes = texts.raw[~texts.space], texts.ends - texts.starts
+    if not len(raw):
+        return raw, np.zeros(0, np.int64)
+    begins = np.cumsum(sizes) - sizes
+    whole = np.repeat(np.logical_or.reduceat(_WHOLE[raw], begins), sizes)
+    kind = _KIND[raw]
+    cut = ~whole
+    cut[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    cut[begins] = True
+    return np.where(whole, raw, LOWER[raw]), np.flatnonzero(cut)
 
 
 def token_ids(column: pa.Array, vocabulary: str) -> list[bytes]:
     """The ids of each text and an end id, as little-endian unsigned 32-bit integers.
 
     No token of this vocabulary spans white space, so a text's ids are those of
-    its words, which are looked up.
+    its words.  Each different piece of a word is given to the tokenizer once.
     """
     if vocabulary not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _known[vocabulary] = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)), {}
-    tokenizer, ids = _known[vocabulary]
-    texts = [(text or b"").split() for text in column.cast(pa.binary()).to_pylist()]
-    if len(ids) > REMEMBERED:
-        ids.clear()
-    _learn(tokenizer, ids, set(filterfalse(ids.__contains__, chain.from_iterable(texts))))
-    return [b"".join(map(ids.__getitem__, words)) + END for words in texts]
+    tokenizer, known = _known[vocabulary]
+    if len(known) > REMEMBERED:
+        known.clear()
+    texts = Texts(column, lower=False)
+    texts.find_words()
+    data, starts = _pieces(texts)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    codes, distinct = pd.factorize(segment_hashes(data, ends - starts))
+    names = distinct.tolist()
+    sample = np.zeros(len(names), np.int64)
+    sample[codes] = np.arange(len(codes))
+
+    new = [i for i, name in enumerate(names) if name not in known]
+    whole, at = data.tobytes(), sample[new]
+    pieces = [whole[start:end].decode() for start, end in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+    for i, code in zip(new, tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+        known[names[i]] = array("I", code.ids).tobytes()
+
+    found = [known[name] for name in names]
+    ids = np.frombuffer(b"".join(found), np.uint32)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    first, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    total = np.concatenate([[0], np.cumsum(each)])
+    ids = ids[np.arange(total[-1]) + np.repeat(first - total[:-1], each)]
+    bounds = total[np.searchsorted(starts, np.concatenate([[0], np.cumsum(texts.count(~texts.space))]))].tolist()
+    return [ids[start:end].tobytes() + END for start, end in zip(bounds, bounds[1:])]
 
 
 def plan(counts: dict[int, int], capacity: int) -> np.ndarray:

@@ -20,8 +20,8 @@ _BLOCK = 1 << 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class Texts:
         ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         self.raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data is not None else np.zeros(0, np.uint8)
         self.bounds = ends - ends[0]
-        self.data = _LOWER[self.raw] if lower else self.raw
+        self.data = LOWER[self.raw] if lower else self.raw
         self.space = _SPACE[self.raw]
         self.n = len(column)
 

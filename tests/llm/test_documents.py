@@ -253,7 +253,11 @@ def test_packed_tokens_are_those_of_the_tokenizer(documents, corpus):
 
 
 def test_words_are_encoded_as_in_their_text():
-    texts = ["It's don't 'S we'll", "<|endoftext|> a<|endoftext|>. <|ENDOFTEXT|>", "É́t́ ΑΣ, İstanbul 12.5% (a) b x", "b c\x1cd", "日本語。 ², ß. ﬁ,"]
+    rng = random.Random(6)
+    # invented strings of characters that change with case or with what stands beside them
+    signs = "aAbBzIiİıſKßΣσςéE\u0301\u0307 \t\n\x1c\x00'’\"<|>.,!?019٣½²中字ガ\u0085\u3000…😀#"
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(14))) for _ in range(20_000)]
+    texts += ["BELEDİYESİ. Tarihİ, eski", "It's don't 'S we'll", "<|endoftext|> a<|endoftext|>. <|ENDOFTEXT|>", "É́t́ ΑΣ, İstanbul 12.5% (a) b x", "b c\x1cd", "日本語。 ², ß. ﬁ,"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text, ids in zip(texts, packing.token_ids(pa.array(texts), "word_bpe_49k.json"), strict=True):
         assert np.frombuffer(ids, np.uint32).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
