@@ -23,6 +23,8 @@ from ratewatch.llm.scratch import Scratch
 SHARD = 32_768
 BLOCK = 4_096
 LEAF = 1_024
+#: Products may be off by this part of the lengths multiplied.
+ROUNDING = 1e-12
 
 
 @dataclass
@@ -42,19 +44,25 @@ def build(points: np.ndarray, rows: np.ndarray) -> Node:
     distance = np.linalg.norm(points[rows] - point, axis=1)
     radius = float(np.median(distance))
     inside = distance <= radius
-    if inside.all():
+    if inside.all() or not inside.any():
         return Node(rows)
     return Node(rows, point, radius, build(points, rows[inside]), build(points, rows[~inside]))
 
 
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows, the same wherever the rows stand."""
+    return np.einsum("ij,ij->i", left, right)
+
+
 class Search:
-    """The `count` best rows of a shard for a block of queries."""
+    """The `count` best rows of a shard for a block of queries, the earlier of rows with equal scores."""
 
     def __init__(self, vectors: np.ndarray, queries: np.ndarray, length: float, count: int, relax: float):
         room = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0))
         self.vectors, self.queries, self.relax = vectors, queries, relax
         self.tree = build(np.column_stack([vectors, room]), np.arange(len(vectors)))
         self.reach = (queries**2).sum(axis=1) + length**2
+        self.slack = np.sqrt((queries**2).sum(axis=1)) * length
         self.scores = np.full((len(queries), count), -np.inf)
         self.rows = np.full((len(queries), count), -1)
         self.visit(self.tree, np.arange(len(queries)))
@@ -65,9 +73,18 @@ class Search:
         if node.point is None:
             scores = np.concatenate([self.scores[queries], self.queries[queries] @ self.vectors[node.rows].T], axis=1)
             rows = np.concatenate([self.rows[queries], np.broadcast_to(node.rows, (len(queries), len(node.rows)))], axis=1)
-            best = np.argpartition(-scores, self.scores.shape[1] - 1, axis=1)[:, : self.scores.shape[1]]
+            count = self.scores.shape[1]
+            best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
             self.scores[queries] = np.take_along_axis(scores, best, axis=1)
             self.rows[queries] = np.take_along_axis(rows, best, axis=1)
+            # a product of matrices rounds differently, so what may tie with the last place is compared exactly
+            least = self.scores[queries].min(axis=1) - self.slack[queries] * ROUNDING
+            close = ~(scores < least[:, None]) & (rows >= 0)
+            for i in np.flatnonzero(close.sum(axis=1) > count):
+                able = rows[i, close[i]]
+                exact = products(np.broadcast_to(self.queries[queries[i]], (len(able), self.queries.shape[1])), self.vectors[able])
+                first = np.lexsort((able, -exact))[:count]
+                self.scores[queries[i]], self.rows[queries[i]] = exact[first], able[first]
             return
         centre = (node.point[:-1] ** 2).sum() + node.point[-1] ** 2
         product = self.queries[queries] @ node.point[:-1]
@@ -76,7 +93,7 @@ class Search:
         self.visit(node.inside, queries[near])
         self.visit(node.outside, queries[~near])
         worst = np.sqrt(np.maximum(self.reach[queries] - 2 * self.scores[queries].min(axis=1), 0))
-        open_ = self.relax * np.abs(distance - node.radius) <= worst
+        open_ = ~(self.relax * np.abs(distance - node.radius) > worst + np.sqrt(self.reach[queries] * ROUNDING))
         self.visit(node.outside, queries[near & open_])
         self.visit(node.inside, queries[~near & open_])
 
@@ -115,12 +132,13 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20, relax: float =
         empty = pa.table({"v": pa.array([], pa.list_(pa.float64())), "name": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         if not found.num_rows or not asking.num_rows:
             return empty
+        found = found.sort_by("name")  # so that the earlier of two rows has the smaller key
         matrix = lambda table: table["v"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
         points, queries = matrix(found), matrix(asking)
         rows = Search(points, queries, length, count + 1, relax).rows
         query, slot = np.nonzero(rows >= 0)
         row = rows[query, slot]
-        scores = np.einsum("ij,ij->i", queries[query], points[row])
+        scores = products(queries[query], points[row])
         return pa.table({"v": asking["v"].combine_chunks().take(pa.array(query)), "name": found["name"].combine_chunks().take(pa.array(row)), "score": scores})
 
     keys = ["dimension", "shard", "block"]

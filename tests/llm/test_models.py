@@ -93,6 +93,21 @@ def test_one_long_vector_hides_no_neighbours(spark):
         assert found == set([i for i in order.tolist() if i != query][:20])
 
 
+def test_different_vectors_that_tie_come_by_key(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, [1.0, *rng.normal(size=3).tolist()]) for i in rng.permutation(np.arange(1, 4_000)).tolist()]
+    frame = spark.createDataFrame([*rows, (0, [1.0, 0.0, 0.0, 0.0]), (5_000, [0.5, 0.0, 0.0, 0.0])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 1.0) for i in range(1, 21)]
+
+
+def test_products_beyond_double_range(spark):
+    rows = [(i, [1e200 * (1 + i % 7), float(i)]) for i in range(2_500)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, float("inf")) for i in range(1, 21)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [2.0, 0.0])], "vec_id long, embedding array<double>")
     rows = neighbours.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
