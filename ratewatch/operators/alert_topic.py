@@ -79,19 +79,15 @@ def encode_alerts(alerts: DataFrame, at: datetime | Column) -> DataFrame:
 
 
 def decode_alert_records(records: DataFrame) -> DataFrame:
-    """Alert-topic records as typed rows; `valid` marks usable alerts, others have NULL fields."""
+    """Alert-topic records as typed rows; `valid` marks usable alerts, others have NULL fields.
+
+    An alert is usable if it is a JSON object with a text as its type and a batch id that fits a bigint.
+    """
     text = J.strip_bom(F.col("value").cast("string"))
-    schema = ", ".join(f"`{f}` variant" for f in ALERT_FIELDS)
     one = records.select("partition", "offset", F.col("timestamp").alias("record_time"), text.alias("text")).distinct()
-    parsed = one.select(
-        "partition",
-        "offset",
-        "record_time",
-        J.is_json_object_text(F.col("text")).alias("_obj"),
-        F.from_json(F.col("text"), schema).alias("j"),
-    )
-    j = F.col("j")
-    valid = F.col("_obj") & J.is_json_string(j["type"]) & J.is_json_integer(j["batch_id"])
+    parsed = one.select("partition", "offset", "record_time", J.parse_object(F.col("text"), ALERT_FIELDS).alias("p"))
+    j = F.col("p.j")
+    valid = F.coalesce(F.col("p.is_object") & J.is_json_string(j["type"]) & J.as_long(j["batch_id"]).isNotNull(), F.lit(False))
 
     def field(c: Column) -> Column:
         return F.when(valid, c)

@@ -31,6 +31,17 @@ def test_decode_marks_unusable_records(spark):
     assert rows[7].url == rows[8].url == "café"
 
 
+def test_decode_takes_only_json_numbers(spark):
+    values = [GOOD.replace('"value": 0.5', f'"value": {value}') for value in ('"1d"', "true", '"NaN"', '" -2.5e1"', '""', "7")]
+    values += [GOOD.replace('"batch_id": 21', f'"batch_id": {value}') for value in ("9223372036854775807", "9223372036854775808", '"21"', "true")]
+    values += [GOOD.replace('"', "'"), GOOD.replace('"m"', '"a\tb"'), GOOD.replace("6,", '"6",')]
+    rows = {r.offset: r for r in decode_alert_records(records(spark, values)).collect()}
+    assert [rows[i].value for i in range(6)] == [None, None, None, -25.0, None, 7.0] and all(rows[i].valid for i in range(6))
+    assert [rows[i].batch_id for i in range(6, 10)] == [2**63 - 1, None, None, None]
+    assert [rows[i].valid for i in range(6, 13)] == [True, False, False, False, False, False, True]
+    assert rows[12].total_requests is None
+
+
 def test_dedupe_keeps_the_earliest_copy_and_counts_copies(spark):
     later = GOOD.replace("02:55:47", "03:55:47")
     recs = records(spark, [later, GOOD, GOOD.replace('"ip": "10.0.0.1"', '"ip": "10.0.0.2"')])
