@@ -30,6 +30,8 @@ FLOORS = {"global": 0.05, "ip": 0.2, "url": 0.3}
 CALIBRATION_MIN_TOTALS = {"ip": 10, "url": 5}
 MIN_REQUESTS = 100
 PERCENTILE = 0.99
+#: Bands of rates in which many thresholds are compared with the keys.
+PLACES = 1000
 
 CALIBRATION_COLUMNS = [
     "global",
@@ -165,6 +167,33 @@ def estimated_alert_rate(total_alerts: Column, total_logs: Column) -> Column:
     return total_alerts / F.greatest(total_logs / F.lit(100.0), F.lit(1.0)) * F.lit(100.0)
 
 
+def count_breaches(stats: DataFrame, rules: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rules with `hits`: how many statistics rows with the same `on` meet their support and exceed their threshold.
+
+    Rates and thresholds are sorted into PLACES bands.  Bands above a threshold's
+    own are counted as a whole, so a rate only meets the thresholds in its band,
+    however many rules there are.
+    """
+    on = [*on, "min_total"]
+
+    def band(value: Column) -> Column:
+        return F.least(F.greatest(F.floor(value * F.lit(float(PLACES))), F.lit(-1)), F.lit(PLACES + 1)).alias("band")
+
+    asked = rules.where(F.col("threshold").isNotNull()).select(*on, "threshold", band(F.col("threshold"))).distinct()
+    supported = stats.join(rules.select(*on).distinct(), on[:-1]).where(F.col("total") >= F.col("min_total"))
+    rates = supported.groupBy(*on, "error_rate").agg(F.count("*").alias("n")).withColumn("band", band(F.col("error_rate")))
+
+    # bands without a rate take part where a threshold lies in them
+    sizes = rates.select(*on, "band", "n").unionByName(asked.select(*on, "band", F.lit(0).alias("n")))
+    higher = Window.partitionBy(*on).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    above = sizes.groupBy(*on, "band").agg(F.sum("n").alias("n")).select(*on, "band", F.sum("n").over(higher).alias("above"))
+    within = asked.join(rates, [*on, "band"]).where(F.col("error_rate") > F.col("threshold"))
+    within = within.groupBy(*on, "threshold").agg(F.sum("n").alias("within"))
+    counted = asked.join(above, [*on, "band"]).join(within, [*on, "threshold"], "left")
+    counted = counted.select(*on, "threshold", (F.coalesce("above", F.lit(0)) + F.coalesce("within", F.lit(0))).alias("hits"))
+    return rules.join(counted, [*on, "threshold"], "left").na.fill(0, ["hits"])
+
+
 def backtest(
     stats: DataFrame,
     thresholds: DataFrame,
@@ -179,13 +208,14 @@ def backtest(
     keys = _keys_of(by)
     st = _with_all(stats, by)
     rules = rules_from_thresholds(_with_all(thresholds, by), by=tuple(keys) + tuple(policy_keys))
-    hits = breaches(st, rules, join_on=[*keys, "scope"])
+    if policy_keys:
+        hits = count_breaches(st, rules, [*keys, "scope"])
+    else:
+        hits = breaches(st, rules, join_on=[*keys, "scope"]).withColumn("hits", F.lit(1))
     s = F.col("scope")
     group = [*keys, *policy_keys]
     counts = hits.groupBy(*group).agg(
-        F.count_if(s == "global").alias("g"),
-        F.count_if(s == "ip").alias("ip_alerts"),
-        F.count_if(s == "url").alias("url_alerts"),
+        *[F.sum(F.when(s == scope, F.col("hits")).otherwise(0)).alias(name) for scope, name in (("global", "g"), ("ip", "ip_alerts"), ("url", "url_alerts"))]
     )
     overall = st.where((s == "global") & (F.col("total") > 0)).select(*keys, F.col("total").alias("total_logs"))
     if policy_keys:

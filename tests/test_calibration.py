@@ -118,3 +118,22 @@ def test_distributed_rank_equals_a_sorted_list(spark):
     for scope in ("ip", "url"):
         want = sorted((r for r in rows if r[0] == scope), key=lambda r: (-r[3], -r[2], r[1]))
         assert [got[(scope, i + 1)] for i in range(len(want))] == [r[1] for r in want]
+
+
+def test_many_policies_side_by_side(spark):
+    rng = random.Random(12)
+    stats = [("global", None, 4_000, 1_000)]
+    for scope in ("ip", "url"):
+        for i in range(1_000):
+            total = rng.randint(1, 40)
+            stats.append((scope, f"k{i}", total, rng.randint(0, total)))
+    frame = spark.createDataFrame([(*row, row[3] / row[2]) for row in stats], "scope string, key string, total long, errors long, error_rate double")
+    # thresholds on, beside and between rates, and outside the range of rates
+    choices = [0.0, 1.0, -0.5, 1.5, 0.25, 1 / 3, 0.3331, 0.3339, 0.5, 0.9999]
+    policies = [(i, rng.choice(choices), rng.choice(choices), rng.choice(choices)) for i in range(200)]
+    thresholds = spark.createDataFrame(policies, "version int, `global` double, ip double, url double")
+    got = {r.version: (r.global_alert, r.ip_alerts, r.url_alerts) for r in backtest(frame, thresholds, policy_keys=["version"]).collect()}
+    least = {"global": 1, "ip": 5, "url": 3}
+    for version, *limits in policies:
+        hits = [sum(s == scope and total >= least[scope] and errors / total > limit for s, _, total, errors in stats) for scope, limit in zip(least, limits)]
+        assert got[version] == (hits[0] > 0, hits[1], hits[2])
