@@ -16,6 +16,7 @@ METHOD_PATTERN = r'"(\w+)\s'
 URL_PATTERN = r'"(?:GET|POST|PUT|DELETE|PATCH)\s(\S+)'
 STATUS_PATTERN = r'" (\d{3}) '
 SIZE_PATTERN = r'" \d{3} (\d+)'
+REFERRER_PATTERN = r'" \d{3} \S+ "([^"]*)"'
 
 # The request time as written between brackets, with its UTC offset.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -56,6 +57,11 @@ def extract_size(line: Column) -> Column:
     return F.nullif(_capture(line, SIZE_PATTERN), F.lit("")).try_cast("bigint")
 
 
+def extract_referrer(line: Column) -> Column:
+    """The page a request came from; empty when the line names none."""
+    return _capture(line, REFERRER_PATTERN)
+
+
 def extract_event_time(line: Column) -> Column:
     """Request time converted to an instant; NULL when absent or not a real time."""
     text = F.nullif(_capture(line, LOG_TIME_PATTERN), F.lit(""))

@@ -55,6 +55,7 @@ def parsed_fields(records: DataFrame, value: str = "value") -> DataFrame:
         L.extract_url(ln).alias("url"),
         status.alias("status"),
         L.extract_size(ln).alias("size"),
+        L.extract_referrer(ln).alias("referrer"),
         (status >= 400).alias("is_error"),
         "log_line",
     )
@@ -71,8 +72,9 @@ def parse_requests(
 ) -> DataFrame:
     """Typed requests: one row per topic position whose line has a status.
 
-    keep: the request columns to return (default all); partition and offset are
-    always carried so copies can be collapsed.
+    keep: the request columns to return (default REQUEST_COLUMNS; `referrer` can
+    be asked for too); partition and offset are always carried so copies can be
+    collapsed.
     """
     cols = list(keep) if keep else list(REQUEST_COLUMNS)
     for c in reversed(POSITION):

@@ -482,3 +482,37 @@ STATEMENTS["calibrate_then_monitor"] = _with(
       CASE WHEN key IS NOT NULL THEN n END::BIGINT AS total_requests
     FROM k JOIN rules USING (type) WHERE n >= least AND value > threshold"""
 )
+
+STATEMENTS["broken_links"] = _with(
+    r"""hits AS (SELECT *, regexp_extract(log_line, '" \d{3} \S+ "([^"]*)"', 1) AS referrer FROM req),
+    newest AS (SELECT url, arg_max(status, (record_time, "partition", "offset")) IN (404, 410) AS still_missing FROM req GROUP BY url)
+    SELECT referrer, url, count(*)::BIGINT AS hits, count(DISTINCT ip)::BIGINT AS clients, max(record_time) AS last_hit, any_value(still_missing) AS still_missing
+    FROM hits JOIN newest USING (url) WHERE status IN (404, 410) AND url <> '' AND referrer NOT IN ('', '-') GROUP BY referrer, url"""
+)
+
+STATEMENTS["visits_lost_to_errors"] = _with(
+    """gaps AS (SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS begins
+             FROM treq WINDOW w AS (PARTITION BY ip ORDER BY event_time, "partition", "offset")),
+    numbered AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY ip ORDER BY event_time, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
+    ended AS (SELECT *, last_value(url) OVER (PARTITION BY ip, visit ORDER BY event_time, "partition", "offset"
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS exit FROM numbered),
+    v AS (SELECT ip, visit, url, bool_or(is_error) AS failed, any_value(exit) = url AS left_here FROM ended GROUP BY ip, visit, url)
+    SELECT url, count_if(failed)::BIGINT AS error_visits, count_if(failed AND left_here)::BIGINT AS error_exits,
+      count_if(NOT failed)::BIGINT AS clean_visits, count_if(NOT failed AND left_here)::BIGINT AS clean_exits
+    FROM v GROUP BY url HAVING count_if(failed) > 0"""
+)
+
+STATEMENTS["alert_aftermath"] = (
+    _with(ALERTS_DECODED.removeprefix("WITH "))
+    + """, kinds(type, least, usual) AS (VALUES ('GLOBAL_ERROR_RATE', 1, 0.1), ('IP_ERROR_RATE', 5, 0.3), ('URL_ERROR_RATE', 3, 0.5)),
+    after AS (
+      SELECT d.batch_id, d.type, d.key, d.first_record_time, count(r.record_time)::BIGINT AS total_after, coalesce(count_if(r.is_error), 0)::BIGINT AS errors_after,
+        any_value(least) AS least, coalesce(any_value(d.threshold), any_value(usual)) AS threshold
+      FROM dedup d JOIN kinds USING (type) LEFT JOIN req r
+        ON r.record_time > d.first_record_time AND r.record_time <= d.first_record_time + INTERVAL 1 HOUR
+        AND CASE d.type WHEN 'IP_ERROR_RATE' THEN r.ip = d.key WHEN 'URL_ERROR_RATE' THEN r.url = d.key ELSE true END
+      GROUP BY ALL)
+    SELECT batch_id, type, key, first_record_time, total_after, errors_after,
+      CASE WHEN total_after < least THEN 'quiet' WHEN errors_after / total_after > threshold THEN 'ongoing' ELSE 'over' END AS outcome
+    FROM after"""
+)
