@@ -516,3 +516,31 @@ STATEMENTS["alert_aftermath"] = (
       CASE WHEN total_after < least THEN 'quiet' WHEN errors_after / total_after > threshold THEN 'ongoing' ELSE 'over' END AS outcome
     FROM after"""
 )
+
+# detector batches of ten seconds of arrival, each judged by the newest usable policy version of its start
+STATEMENTS["live_policy_reload"] = _with(
+    """versions AS (
+      SELECT modified_at, body, json_type(body) AS kind FROM (SELECT modified_at, ltrim(body, chr(65279)) AS body FROM policy_files WHERE path = '/srv/alerting/policy/eu-west.json')
+      WHERE json_valid(body)),
+    usable AS (
+      SELECT modified_at, coalesce((body->>'$.global')::DOUBLE, 0.1) AS "global", coalesce((body->>'$.ip')::DOUBLE, 0.3) AS ip, coalesce((body->>'$.url')::DOUBLE, 0.5) AS url
+      FROM versions WHERE kind = 'OBJECT' AND NOT list_has_any(
+        [coalesce(json_type(body, '$.global'), 'NULL'), coalesce(json_type(body, '$.ip'), 'NULL'), coalesce(json_type(body, '$.url'), 'NULL')], ['VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'])
+      UNION ALL SELECT NULL, 0.1, 0.3, 0.5),
+    b AS (SELECT *, epoch_us(record_time) // 10000000 AS iv FROM rec),
+    ids AS (
+      SELECT iv, row_number() OVER (ORDER BY iv) - 1 AS batch_id,
+        (SELECT max(modified_at) FROM usable WHERE modified_at <= make_timestamptz(iv * 10000000)) AS policy_modified_at
+      FROM (SELECT DISTINCT iv FROM b)),
+    r AS (SELECT req.*, batch_id, policy_modified_at FROM req JOIN b USING ("partition", "offset") JOIN ids USING (iv)),
+    k AS (
+      SELECT batch_id, policy_modified_at, 'GLOBAL_ERROR_RATE' AS type, NULL::VARCHAR AS key, count(*) AS n, count_if(is_error) / count(*) AS value FROM r GROUP BY ALL
+      UNION ALL SELECT batch_id, policy_modified_at, 'IP_ERROR_RATE', ip, count(*), count_if(is_error) / count(*) FROM r GROUP BY ALL
+      UNION ALL SELECT batch_id, policy_modified_at, 'URL_ERROR_RATE', url, count(*), count_if(is_error) / count(*) FROM r GROUP BY ALL),
+    rules AS (
+      SELECT modified_at, 'GLOBAL_ERROR_RATE' AS type, "global" AS threshold, 1 AS least, 0.3 AS high FROM usable
+      UNION ALL SELECT modified_at, 'IP_ERROR_RATE', ip, 5, 0.5 FROM usable UNION ALL SELECT modified_at, 'URL_ERROR_RATE', url, 3, 0.7 FROM usable)
+    SELECT batch_id, k.type, key, CASE WHEN value > high THEN 'HIGH' ELSE 'MEDIUM' END AS severity, value, threshold::DOUBLE AS threshold,
+      CASE WHEN key IS NOT NULL THEN n END::BIGINT AS total_requests, policy_modified_at
+    FROM k JOIN rules ON rules.type = k.type AND modified_at IS NOT DISTINCT FROM policy_modified_at WHERE n >= least AND value > threshold"""
+)

@@ -9,7 +9,7 @@ from ratewatch.sources.topic import RECORD_SCHEMA
 from ratewatch.streaming.batches import judge
 from ratewatch.operators.rules import rules_frame
 from ratewatch.streaming.ingest import read_request_table, start_ingest
-from ratewatch.streaming.monitor import folder_publisher, read_alerts, read_metrics, recover, run_to_end
+from ratewatch.streaming.monitor import folder_publisher, read_alerts, read_metrics, read_refused_policies, recover, run_to_end
 
 THRESHOLDS = {"global": 0.1, "ip": 0.3, "url": 0.5}
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -114,6 +114,38 @@ def test_failed_intervals_are_set_aside_and_judged_later(spark, scratch):
     assert {r.status for r in read_metrics(spark, sink).where("batch_id = 1").collect()} == {"recovered"}
 
 
+def test_a_running_detector_takes_up_new_policy_versions(spark, scratch):
+    stage, sink, ckpt = (os.path.join(scratch, x) for x in ("stage", "sink", "ckpt"))
+    versions, judged = [], []
+
+    def add(seconds, status="ok", **thresholds):
+        values = {**THRESHOLDS, **thresholds}.values() if status == "ok" else [None] * 3
+        versions.append((BASE + timedelta(seconds=seconds), *values, status))
+
+    def policy():
+        judged.append(len(versions))
+        return spark.createDataFrame(versions, "modified_at timestamp, `global` double, ip double, url double, status string")
+
+    def run():
+        stream = _stream(spark, stage)
+        run_to_end(stream, policy, sink, ckpt, publish=folder_publisher(os.path.join(sink, "topic")))
+        rows = read_alerts(spark, sink, ["batch_id", "type", "threshold", "policy_modified_at"]).collect()
+        return sorted((r.batch_id, r.type[0], r.threshold, r.policy_modified_at and int((r.policy_modified_at.astimezone(timezone.utc) - BASE).total_seconds())) for r in rows)
+
+    mixed = _batch_lines(2)[1]
+    add(10.5, ip=0.6)  # in force from the third interval on
+    add(20, "invalid")
+    offset = _stage(spark, stage, [mixed] * 3)
+    first = [(0, "G", 0.1, None), (0, "I", 0.3, None), (0, "U", 0.5, None), (1, "G", 0.1, None), (1, "I", 0.3, None), (1, "U", 0.5, None), (2, "G", 0.1, 10), (2, "U", 0.5, 10)]
+    assert run() == first
+    add(30, **{"global": 0.6, "ip": 0.59, "url": 2.0})
+    add(5000, ip=0.0)
+    _stage(spark, stage, [mixed] * 2, first_offset=offset, first_interval=3)
+    assert run() == first + [(3, "I", 0.59, 30), (4, "I", 0.59, 30)]
+    assert {2, 4} <= set(judged)
+    assert [r.modified_at.astimezone(timezone.utc) for r in read_refused_policies(spark, sink).collect()] == [BASE + timedelta(seconds=20)]
+
+
 def test_the_detector_outlasts_errors_in_parsing_and_numbering(spark, scratch, monkeypatch):
     from ratewatch.streaming import monitor
 
