@@ -185,9 +185,11 @@ def telling_terms(documents: DataFrame, scratch: Scratch, text: str) -> DataFram
 
 
 def disclosures(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key and `spans`, an array of (kind, start, end) with kind a place in KINDS, in that order.
+    """One row per document: key, `spans`, an array of (kind, start, end) with kind a place in KINDS, in that order, and `sanitised`.
 
-    A null or empty text has no spans.  Repeated rows get the same spans each.  Other columns are not read.
+    `sanitised` is the text without what its spans mark; see sanitise.  It is null where nothing is marked and the text
+    can stay as it is: most texts are, and so they needn't be carried along.  A null or empty text has no spans.
+    Repeated rows get the same result each.  Other columns are not read.
     """
     scratch = Scratch(documents.sparkSession)
     telling = telling_terms(documents, scratch, text)
@@ -205,14 +207,17 @@ def disclosures(documents: DataFrame, text: str = "text", key: str = "doc_id") -
         }
 
     search = text_udf(find, _FOUND)
-    found = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), search(F.col(text)).alias("f"))
-    found = scratch.store("found", found.select("row", "key", "f.*"))
+    found = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), search(F.col(text)).alias("f"))
+    suspect = (F.size("f.spans") > 0) | (F.size("f.terms") > 0)
+    found = scratch.store("found", found.select("row", "key", F.when(suspect, F.col("text")).alias("text"), "f.*"))
 
     kind = F.lit(KINDS.index("term")).alias("kind")
     marked = found.select("row", F.inline("terms")).join(telling, "term")
     marked = marked.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(kind, "start", "end"))).alias("more"))
     spans = F.concat("spans", F.coalesce("more", F.expr("cast(array() AS array<struct<kind:int,start:bigint,end:bigint>>)")))
-    return found.join(marked, "row", "left").select(F.col("key").alias(key), spans.alias("spans"))
+    found = found.join(marked, "row", "left").select("key", "text", spans.alias("spans"))
+    clean = F.udf(sanitise, "string", useArrow=True)(F.when(F.size("spans") > 0, F.col("text")), F.col("spans"))
+    return found.select(F.col("key").alias(key), "spans", clean.alias("sanitised"))
 
 
 def span_text(spans: str, kinds: tuple[str, ...] = KINDS):

@@ -48,7 +48,7 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where personal data and the terms that give it away stand in each document."""
+    """Where personal data and the terms that give it away stand in each document, and the text without them if there are any."""
     patterns = disclosure.KINDS[:4]
     found = disclosure.disclosures(table(spark, data_dir, "documents"))
     return found.select(
@@ -56,6 +56,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.expr(f"cast(size(filter(spans, s -> s.kind = {i})) AS bigint)").alias(f"n_{kind}") for i, kind in enumerate(patterns)],
         F.sha2(disclosure.span_text("spans", patterns), 256).alias("base_sha256"),
         disclosure.span_text("spans").alias("spans"),
+        "sanitised",
     )
 
 

@@ -139,7 +139,8 @@ def test_personal_data_and_telling_terms(spark):
     got = disclosure.disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     rows = {r.doc_id: r for r in got.withColumn("base", disclosure.span_text("spans", disclosure.KINDS[:4])).collect()}
     assert [rows[i].base for i in range(len(texts))] == [plain_spans(text or "") for text in texts]
-    clean = disclosure.sanitise(texts[len(PERSONAL)], rows[len(PERSONAL)].spans)
+    assert [rows[i].sanitised for i in range(len(texts))] == [disclosure.sanitise(text, rows[i].spans) if rows[i].spans else None for i, text in enumerate(texts)]
+    clean = rows[len(PERSONAL)].sanitised
     assert "zorblatt" not in clean and "[email]" in clean and clean.startswith("the old")
 
 
@@ -149,10 +150,9 @@ def test_telling_terms_are_marked_wherever_they_stand(spark):
     texts = [f"zorblatt {filler} write to zed@example.com {filler} zorblatt and {filler} so zorblatt", "here is Zorblatt again"]
     texts += [filler] * 40
     got = disclosure.disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    rows = {r.doc_id: r.spans for r in got.collect()}
-    clean = [disclosure.sanitise(text, rows[i]) for i, text in enumerate(texts)]
+    clean = [r.sanitised for r in got.orderBy("doc_id").collect()]
     assert "zorblatt" not in clean[0] and "[email]" in clean[0] and "the plain text" in clean[0]
-    assert clean[1] == "here is  again" and clean[2:] == texts[2:]
+    assert clean[1] == "here is  again" and clean[2:] == [None] * 40
 
 
 def test_language_model_counts(documents, corpus):
