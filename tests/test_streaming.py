@@ -398,3 +398,14 @@ def test_waiting_records_are_written_once_and_go_when_judged(spark, scratch):
     handler.finish(spark)
     assert {r.batch_start.second % 10: r.records for r in read_metrics(spark, sink).collect()} == {0: 20}
     assert read_metrics(spark, sink).count() == 10
+
+
+def test_a_repeated_ingest_leaves_the_records_out_of_its_joins(spark, scratch):
+    from ratewatch.streaming.ingest import _unwritten, ingest_history
+
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    ingest_history(_records(spark, range(10)), table, quarantine)
+    again = _unwritten(_records(spark, range(10)), table, quarantine, run=1)
+    assert "Join" not in again._jdf.queryExecution().optimizedPlan().toString()
+    assert again.count() == 0
+    assert [r.offset for r in _unwritten(_records(spark, range(5, 11)), table, quarantine, run=1).collect()] == [10]
