@@ -409,3 +409,15 @@ def test_a_repeated_ingest_leaves_the_records_out_of_its_joins(spark, scratch):
     assert "Join" not in again._jdf.queryExecution().optimizedPlan().toString()
     assert again.count() == 0
     assert [r.offset for r in _unwritten(_records(spark, range(5, 11)), table, quarantine, run=1).collect()] == [10]
+
+
+def test_the_detector_does_not_cache_whole_records(spark, scratch, monkeypatch):
+    from ratewatch.streaming.monitor import BatchHandler
+
+    frame, cached = type(spark.range(1)), []
+    real = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: cached.append(self.columns) or real(self, *args))
+    handler = BatchHandler(THRESHOLDS, scratch)
+    handler(_records(spark, range(30)), 0)
+    assert cached and not any("value" in columns and "offset" in columns for columns in cached)
+    assert sum(r.records for r in read_metrics(spark, scratch).collect()) == 20
