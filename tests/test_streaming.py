@@ -387,17 +387,19 @@ def test_waiting_records_are_written_once_and_go_when_judged(spark, scratch):
     """A stored topic that comes one partition after the other: all of the first waits for the last."""
     from ratewatch.streaming.monitor import BatchHandler
 
-    sink, handler = os.path.join(scratch, "sink"), None
-    handler = BatchHandler(THRESHOLDS, sink, first_offsets={0: 0, 1: 0})
-    waiting = lambda: spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(sink, "waiting")).count()
+    handler = BatchHandler(THRESHOLDS, scratch, first_offsets={0: 0, 1: 0})
+
+    def waiting():
+        return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "waiting")).count()
+
     cuts = [(p, range(a, a + 20)) for p in (0, 1) for a in range(0, 100, 20)]
     for k, (partition, offsets) in enumerate(cuts):
         handler(_records(spark, offsets, partition), k)
         assert waiting() <= 20 * (k + 1)
     assert waiting() < 200
     handler.finish(spark)
-    assert {r.batch_start.second % 10: r.records for r in read_metrics(spark, sink).collect()} == {0: 20}
-    assert read_metrics(spark, sink).count() == 10
+    assert {r.batch_start.second % 10: r.records for r in read_metrics(spark, scratch).collect()} == {0: 20}
+    assert read_metrics(spark, scratch).count() == 10
 
 
 def test_a_repeated_ingest_leaves_the_records_out_of_its_joins(spark, scratch):
