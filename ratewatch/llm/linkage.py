@@ -39,11 +39,22 @@ def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store("shared", several.join(weights, "id").select("bucket", "id", "weight"))
 
 
+def open_buckets(entries: DataFrame) -> DataFrame:
+    """(bucket, members, hub) of the buckets that still need comparing; of those with the same members, one."""
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.max(F.struct("weight", "id")).alias("hub"),
+        F.min("near").alias("done"),
+        F.sum(F.hash("id", "near")).alias("mark"),
+        F.sum(F.hash("near", "id")).alias("more"),
+    )
+    return buckets.where("members > 1 AND NOT done").groupBy("members", "hub", "mark", "more").agg(F.min("bucket").alias("bucket")).select("bucket", "members", "hub")
+
+
 def _pairs(entries: DataFrame, pairwise: int) -> DataFrame:
     """(a, b, star): members to compare, b before a in the order of hubs; star where b is the hub of a whole bucket."""
     rank = F.struct("weight", "id")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.max(rank).alias("hub"), F.min("near").alias("done"))
-    rows = entries.join(buckets.where("members > 1 AND NOT done"), "bucket")
+    rows = entries.join(open_buckets(entries), "bucket")
     stars = rows.where((F.col("members") > pairwise) & (F.col("id") != F.col("hub.id")))
     stars = stars.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.lit(True).alias("star"))
     if pairwise < 2:

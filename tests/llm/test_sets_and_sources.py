@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch.llm import near_duplicates, periodic_runs, set_join, source_audit
+from ratewatch.llm import linkage, near_duplicates, periodic_runs, set_join, source_audit
 from test_documents import brute_components, words
 
 
@@ -47,6 +47,14 @@ def test_families_of_changed_copies(spark, find, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == brute_components(texts, 3, percent)
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    groups = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 2, 4), 4: (1, 2, 3, 4), 5: (1, 2, 3), 6: (5,), 7: (6, 7)}
+    rows = [(bucket, i, 10 + i, i >= 6 or i == 2 and bucket == 5) for bucket, ids in groups.items() for i in ids]
+    entries = spark.createDataFrame(rows, "bucket long, id long, weight long, near boolean")
+    # in bucket 5 another member is already linked, and those of bucket 7 all are
+    assert sorted(row.bucket for row in linkage.open_buckets(entries).collect()) == [1, 3, 4, 5]
+
+
 def test_rows_that_repeat_an_id_and_empty_tables(spark):
     long = " ".join(f"w{i}" for i in range(60))
     other = " ".join(f"v{i}" for i in range(60))
