@@ -5,11 +5,16 @@ segments, a line keeps at least one of them unchanged in any such variant, and
 only a few places of the variant can hold it, depending on the two lengths.  So
 each line is indexed under its segments and probes for those of lines of its own
 length or a little less.  What meets is verified with a banded edit distance.
+
+Where many lines share a segment, they don't all meet.  One of them, the hub,
+stands for the rest: an edit changes GRAM runs of GRAM characters at most, so two
+lines within EDITS edits either share one of the rarest runs that they have more
+often than the hub, or both have hardly any such run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.scratch import Scratch
@@ -17,6 +22,10 @@ from ratewatch.llm.scratch import Scratch
 EDITS = 2
 #: Shorter lines only repeat lines equal to them: edits would soon make another line of them.
 LEAST = 24
+#: Lines up to which all that share a segment meet.
+CROWD = 32
+#: Characters in the runs that tell the lines of a crowd apart.
+GRAM = 2
 #: The most line ids sent to every executor (8 bytes each).
 SENT = 1_000_000
 
@@ -56,18 +65,40 @@ def _lines(documents: DataFrame, text: str, key: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).select(place, F.xxhash64("line").alias("id"), F.hash("line").alias("more"), "line")
 
 
+def _crowd_pairs(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (id, by) that hold all lines within EDITS edits of one another in a crowd; `crowds` has each line (by) with its hub (id)."""
+    members = crowds.select(F.col("id").alias("hub"), F.col("by").alias("id"))
+    runs = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    runs = texts.join(members.select("id").distinct(), "id", "left_semi").select("id", F.explode(runs).alias("run")).groupBy("id", "run").agg(F.count("*").alias("n"))
+    # a run that a line has several times counts once for each time
+    runs = runs.select("id", "run", F.explode(F.sequence(F.lit(1).cast("bigint"), "n")).alias("time"))
+    runs = runs.groupBy("id").agg(F.collect_list(F.xxhash64("run", "time")).alias("runs"))
+    both = members.join(runs, "id").join(runs.select(F.col("id").alias("hub"), F.col("runs").alias("known")), "hub")
+    extra = both.select("hub", "id", F.explode(F.array_except("runs", "known")).alias("run"))
+    extra = extra.withColumn("lines", F.count("*").over(Window.partitionBy("hub", "run")))
+    most = GRAM * EDITS  # runs of one line that another within EDITS edits can lack
+    own = extra.groupBy("hub", "id").agg(F.array_sort(F.collect_list(F.struct("lines", "run"))).alias("own"))
+    rare = own.select("hub", "id", F.inline(F.slice("own", 1, most + 1))).where("lines > 1").select("hub", "id", "run")
+    few = members.join(own.where(F.size("own") > most).select("hub", "id"), ["hub", "id"], "left_anti").withColumn("run", F.lit(None).cast("bigint"))
+    meet = rare.unionByName(few).select(F.xxhash64("hub", "run").alias("k"), "id")
+    return meet.join(meet.withColumnRenamed("id", "by"), "k").where("id < by").select("id", "by").distinct()
+
+
 def near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs (id, by) of different lines within EDITS edits, from a stored table with id, length and line."""
     long = distinct.where(F.col("length") >= LEAST)
     index = long.select("id", F.explode(index_keys(F.col("line"), F.col("length"))).alias("k"))
+    alike = Window.partitionBy("k")
+    index = index.select("id", "k", (F.count("*").over(alike) > CROWD).alias("crowd"), F.min("id").over(alike).alias("hub")).where("NOT crowd OR id = hub")
     probes = long.select(F.col("id").alias("by"), F.explode(F.array_distinct(probe_keys(F.col("line"), F.col("length")))).alias("k"))
-    met = scratch.store("met", index.join(probes, "k").where("id <> by").select("id", "by").distinct())
+    met = scratch.store("met", index.join(probes, "k").where("crowd OR id <> by").select("id", "by", "crowd").distinct())
     wanted = met.select("id").unionByName(met.select(F.col("by").alias("id"))).distinct()
     # few lines meet another, so their ids are sent round instead of all texts, as long as they are few enough
     if wanted.count() <= SENT:
         wanted = F.broadcast(wanted)
     texts = scratch.store("texts", long.join(wanted, "id").select("id", "line"))
-    pairs = met.join(texts, "id").join(texts.select(F.col("id").alias("by"), F.col("line").alias("other")), "by")
+    close = scratch.store("close", met.where("NOT crowd").select("id", "by").unionByName(_crowd_pairs(met.where("crowd"), texts)))
+    pairs = close.join(texts, "id").join(texts.select(F.col("id").alias("by"), F.col("line").alias("other")), "by")
     return pairs.where(F.levenshtein("line", "other", EDITS) >= 0).select("id", "by")
 
 
@@ -109,7 +140,7 @@ def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id
     dropped = F.collect_list(F.when(F.col("later").isNotNull() | (F.col("place") != F.col("first")), F.col("place.at")))
     dropped = judged.groupBy("place.key", "place.mark").agg(F.count("*").alias("n_lines"), dropped.alias("dropped"))
     dropped = scratch.store("dropped", dropped.withColumnRenamed("key", "_key"))
-    scratch.drop("met", "texts", "distinct")
+    scratch.drop("met", "close", "texts", "distinct")
 
     own, gone = documents[text], dropped["dropped"]
     rows = documents.join(dropped, documents[key].eqNullSafe(dropped["_key"]) & (F.xxhash64(own) == dropped["mark"]), "left")

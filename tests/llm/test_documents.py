@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratewatch.llm import disclosure, language_model, line_duplicates, mixing, near_duplicates, packing, quality_rules
+from ratewatch.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -111,6 +112,26 @@ def test_lines_go_only_for_lines_that_stay(spark):
     assert [row.doc_id for row in got.orderBy("doc_id").collect() if row.text] == [0, 2, 4, 6]
 
 
+def test_a_crowd_of_changed_lines_does_not_meet_in_full(spark):
+    rng = random.Random(8)
+    base = "".join(rng.choice("abcdefghij ") for _ in range(200))
+    lines = {base}
+    for k in range(400):
+        line = base
+        for _ in range(4 if k % 10 else rng.randint(1, 3)):
+            at = rng.randint(140, len(line))
+            line = line[:at] + rng.choice("klmnopqrstuvwxyz") + line[at:]
+        lines |= {line, "é" + line} if k % 10 == 1 else {line}
+    frame = spark.createDataFrame([(i, len(line), line) for i, line in enumerate(sorted(lines))], "id long, length int, line string")
+    scratch = Scratch(spark)
+    got = {tuple(sorted(row)) for row in line_duplicates.near_lines(frame, scratch).collect()}
+    pairs = frame.select("id", "line").crossJoin(frame.select(F.col("id").alias("by"), F.col("line").alias("other")))
+    assert got == {tuple(row) for row in pairs.where("id < by AND levenshtein(line, other, 2) >= 0").select("id", "by").collect()}
+    stored = spark.read.option("recursiveFileLookup", True)
+    most = max(stored.parquet(f"{scratch.folder}/{name}").count() for name in os.listdir(scratch.folder))
+    assert most < len(lines) ** 2 / 8
+
+
 PERSONAL = [  # made up for this test
     "mail a.b+c@mail.example.com, x@y and @z.com or a@b.c@d.example.org now",
     "host 10.0.0.255 not 10.0.0.256 nor 1.2.3 but 1.2.3.4.5.6.7.8",
