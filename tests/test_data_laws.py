@@ -140,8 +140,7 @@ def test_calibration_run_saves_the_report_at_both_paths(spark, small_dir, scratc
     ).first()
     for dest in ("/policy", "/data"):
         assert load_thresholds(spark, scratch + dest) == {"global": out["global"], "ip": out["ip"], "url": out["url"]}
-    part = next(f for f in os.listdir(scratch + "/data") if f.startswith("part"))
-    doc = json.loads(open(os.path.join(scratch, "data", part)).read())
+    doc = json.loads(open(os.path.join(scratch, "data")).read())
     assert doc["metadata"]["method"] == out.method and doc["metadata"]["total_logs_analyzed"] == out.total_logs
     bt = calibration_jobs.threshold_backtest(spark, small_dir).first()
     assert (out.global_alert, out.ip_alerts, out.url_alerts, out.total_alerts) == (
