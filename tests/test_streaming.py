@@ -9,7 +9,8 @@ from ratewatch.sources.topic import RECORD_SCHEMA
 from ratewatch.streaming.batches import judge
 from ratewatch.operators.rules import rules_frame
 from ratewatch.streaming.ingest import read_request_table, start_ingest
-from ratewatch.streaming.monitor import folder_publisher, read_alerts, read_metrics, read_refused_policies, recover, run_to_end
+from ratewatch.streaming.coverage import with_neighbours
+from ratewatch.streaming.monitor import SHARE, folder_publisher, read_alerts, read_metrics, read_refused_policies, recover, run_to_end, shuffles_for
 
 THRESHOLDS = {"global": 0.1, "ip": 0.3, "url": 0.5}
 BASE = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -423,3 +424,29 @@ def test_the_detector_does_not_cache_whole_records(spark, scratch, monkeypatch):
     handler(_records(spark, range(30)), 0)
     assert cached and not any("value" in columns and "offset" in columns for columns in cached)
     assert sum(r.records for r in read_metrics(spark, scratch).collect()) == 20
+
+
+def test_neighbouring_intervals_are_found_without_a_task_for_a_whole_partition(spark):
+    rng = random.Random(5)
+    rows, expected = [], set()
+    for p in (0, 1):
+        starts = sorted(rng.sample(range(0, 6 * 86_400, 10), 60)) if p else [86_390, 86_400, 400_000]
+        own = [(p, datetime.fromtimestamp(s, timezone.utc), 10 * i, 10 * i + 9) for i, s in enumerate(starts)]
+        rows += own
+        expected |= {(p, low, low - 1 if i else None, high + 1 if i + 1 < len(own) else None) for i, (_, _, low, high) in enumerate(own)}
+    found = with_neighbours(spark.createDataFrame(rows, "partition int, start timestamp, low bigint, high bigint"))
+    assert {(r["partition"], r["low"], r["before"], r["after"]) for r in found.collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [part for part in plan.split("Window [")[1:] if "high#" in part.split("\n")[0] and "day#" not in part.split("\n")[0]] == []
+
+
+def test_shuffles_grow_with_the_records_that_wait(spark, scratch):
+    name = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(name)
+    with open(scratch + "/long", "wb") as file:
+        file.truncate(9 * SHARE + 1)
+    with shuffles_for(spark, [scratch]):
+        assert spark.conf.get(name) == "10"
+    with shuffles_for(spark, []):
+        assert spark.conf.get(name) == own
+    assert spark.conf.get(name) == own
