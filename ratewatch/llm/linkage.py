@@ -7,36 +7,40 @@ the hub.  Let a and x be in a bucket and not both linked with its hub h:
 
 * If a and x are linked, they share one of the first n - need + 1 elements of
   each, in any order that is the same for both.  Here the elements outside h
-  come first.
+  come first, and of those the ones that the fewest members have.
 * If they share none outside h, each has so many elements in h, and they have
   at most min(|a & h|, |x & h|) in common: too little unless one of them is
   smaller than h.
 
 So the next buckets hold the members of a star that share an element outside
 its hub, and those small enough for the second case.  A family of copies with
-changes of their own thus falls apart after one star.  Buckets whose members
-are all linked with one hub are done.  Hubs are taken in one fixed order, so the
+changes of their own thus falls apart after one star.  After each step, sets that
+links connect by any way form a group.  Members of one group need no more
+comparing, and buckets that hold one group only are done.  Hubs are taken in one fixed order, so the
 search ends; groups that stay are compared pairwise once they are few for their
 depth.  No link between sets that share a first bucket is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewatch.llm.components import components
 from ratewatch.llm.scratch import Scratch
 
 #: Members up to which a bucket is compared pairwise, from the second step on; four times as many at each further step.
-PAIRWISE = 24
+PAIRWISE = 8
 
 
 def shared_buckets(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The (bucket, id) of buckets with several ids, with each id's weight: how many members all its buckets have."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    several = scratch.store("several", entries.join(sizes, "bucket").select("bucket", "id", "members"))
+    members = F.count("*").over(Window.partitionBy("bucket")).alias("members")
+    several = scratch.store("several", entries.select("bucket", "id", members).where("members > 1"))
     weights = several.groupBy("id").agg(F.sum("members").alias("weight"))
-    return scratch.store("shared", several.join(weights, "id").select("bucket", "id", "weight"))
+    shared = scratch.store("shared", several.join(weights, "id").select("bucket", "id", "weight"))
+    scratch.drop("several")
+    return shared
 
 
 def open_buckets(entries: DataFrame) -> DataFrame:
@@ -59,67 +63,72 @@ def _pairs(entries: DataFrame, pairwise: int) -> DataFrame:
     stars = stars.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.lit(True).alias("star"))
     if pairwise < 2:
         return stars.distinct()
-    few = rows.where(F.col("members") <= pairwise).select("bucket", "id", "weight", "near")
-    others = few.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "weight", "near")])
+    few = rows.where(F.col("members") <= pairwise).select("bucket", "id", "weight", "group")
+    others = few.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "weight", "group")])
     other = F.struct(F.col("other_weight").alias("weight"), F.col("other_id").alias("id"))
-    few = few.join(others, "bucket").where((rank < other) & ~(F.col("near") & F.col("other_near")))
+    few = few.join(others, "bucket").where((rank < other) & (F.col("group") != F.col("other_group")))
     few = few.select(F.col("id").alias("a"), F.col("other_id").alias("b"), F.lit(False).alias("star"))
     return stars.unionByName(few).groupBy("a", "b").agg(F.max("star").alias("star"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each pair with what a and b have in common, and the first elements of a outside b."""
+    """Each pair with what a and b have in common, and the elements of a outside b if b is a hub."""
     left = sets.select(F.col("id").alias("a"), "weight", F.col("items").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select(
         "a", "b", "star", "weight", F.size("of_a").alias("n"), F.size("of_b").alias("n_b"), F.array_except("of_a", "of_b").alias("outside")
     )
     common = F.col("n") - F.size("outside")
-    first = F.expr(f"slice(outside, 1, n - (n * {percent} + 99) div 100 + 1)")
     return both.select(
         "a", "b", "star", "weight", "n", common.alias("common"),
         (common * 100 >= (F.col("n") + F.col("n_b") - common) * percent).alias("linked"),
-        F.when(F.col("star"), first).alias("outside"),
+        F.when(F.col("star"), F.col("outside")).alias("outside"),
     )
 
 
-def _next(compared: DataFrame, percent: int) -> DataFrame:
-    """The buckets that stars leave open."""
+def _next(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The buckets that stars leave open.  `groups` has a, b: each linked set but the least of its group, and that one."""
     # the size up to which another set can be linked with a by what both share with the hub
     room = F.expr(f"common * {100 + percent} div {percent} - n")
     inner = F.expr(f"common * 100 >= n * {percent}")
-    stars = compared.where("star").withColumn("room", room).withColumn("inner", inner)
+    stars = compared.where("star").join(groups.select("a", F.col("b").alias("group")), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+    stars = stars.withColumn("group", F.coalesce("group", "a")).withColumn("near", F.col("group") == F.coalesce("group_b", "b"))
+    stars = stars.withColumn("room", room).withColumn("inner", inner)
     hubs = stars.groupBy("b").agg(
-        F.count("*").alias("members"),
-        F.min("linked").alias("done"),
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
         F.min(F.when(inner, F.col("n"))).alias("least"),
-        F.max(F.when(inner & ~F.col("linked"), F.col("room"))).alias("most"),
+        F.max(F.when(inner & ~F.col("near"), F.col("room"))).alias("most"),
     )
-    rows = stars.join(hubs.where("members > 1 AND NOT done").select("b", "least", "most"), "b")
-    member = [F.col("a").alias("id"), "weight", F.col("linked").alias("near")]
-    outside = rows.select("b", "outside", *member).select(F.col("b"), F.explode("outside").alias("item"), "id", "weight", "near")
-    small = rows.where("inner AND most >= least AND (n <= most OR (NOT linked AND room >= least))")
-    return outside.select(F.xxhash64("b", "item").alias("bucket"), "id", "weight", "near").unionByName(small.select(F.xxhash64("b").alias("bucket"), *member))
+    rows = stars.join(hubs.where("low < high").select("b", "least", "most"), "b")
+    member = [F.col("a").alias("id"), "weight", "near", "group"]
+    first = F.expr(f"n - (n * {percent} + 99) div 100 + 1").alias("first")
+    outside = rows.select("b", "outside", first, *member).select("b", F.explode("outside").alias("item"), "first", "id", "weight", "near", "group")
+    # what few members share comes first: most changes are a member's own, and it has no others among its first elements
+    outside = outside.withColumn("sharing", F.count("*").over(Window.partitionBy("b", "item")))
+    place = F.row_number().over(Window.partitionBy("b", "id").orderBy("sharing", "item"))
+    outside = outside.withColumn("place", place).where("place <= first AND sharing > 1")
+    small = rows.where("inner AND most >= least AND (n <= most OR (NOT near AND room >= least))")
+    entries = outside.select(F.xxhash64("b", "item").alias("bucket"), "id", "weight", "near", "group")
+    entries = entries.unionByName(small.select(F.xxhash64("b").alias("bucket"), *member))
+    several = Window.partitionBy("bucket")
+    return entries.select("*", (F.min("group").over(several) < F.max("group").over(several)).alias("open")).where("open").drop("open")
 
 
 def links(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links (a, b) that connect all sets which links between members of a bucket connect.
+    """Pairs (a, b) that connect all sets which links between members of a bucket connect, and no others.
 
     `entries` has bucket, id and weight (see shared_buckets), `sets` has id,
     weight and items: distinct bigints in an order that is the same everywhere.
     """
-    entries, step, found = entries.withColumn("near", F.lit(False)), 0, []
+    entries, step, groups = entries.withColumn("near", F.lit(False)).withColumn("group", F.col("id")), 0, None
     while True:
         pairs = _pairs(entries, PAIRWISE * 4 ** (step - 1) if step else 0)
         compared = scratch.store(f"compared-{step}", _compared(pairs, sets, percent))
-        found.append(compared.where("linked").select("a", "b"))
+        found = compared.where("linked").select("a", "b")
+        groups = components(found if groups is None else found.unionByName(groups), scratch, f"groups-{step}")
         if compared.where("star").isEmpty():
-            break
+            return groups
         step += 1
-        entries = scratch.store(f"entries-{step}", _next(compared, percent))
-        if step > 1:
-            scratch.drop(f"entries-{step - 1}")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        entries = scratch.store(f"entries-{step}", _next(compared, groups, percent))
+        scratch.drop(f"compared-{step - 1}", f"entries-{step - 1}")

@@ -89,8 +89,12 @@ def linked_groups(documents: DataFrame, sketch, words: int, percent: int, text:
 
     # texts with the same set are one from here on, named by the set's mark
     full = sketches.where("n > 0 AND id IS NOT NULL")
-    equal = scratch.store("equal", full.groupBy("mark").agg(F.min("id").alias("id"), F.min_by("buckets", "id").alias("buckets")))
-    entries = shared_buckets(equal.select(F.col("mark").alias("id"), F.explode("buckets").alias("bucket")), scratch)
+    signed = scratch.store("signed", full.groupBy("mark").agg(F.min("id").alias("id"), F.min_by("buckets", "id").alias("buckets")))
+    sketches, equal = scratch.store("sizes", sketches.drop("buckets")), scratch.store("equal", signed.drop("buckets"))
+    full = sketches.where("n > 0 AND id IS NOT NULL")
+    scratch.drop("sketches")
+    entries = shared_buckets(signed.select(F.col("mark").alias("id"), F.explode("buckets").alias("bucket")), scratch)
+    scratch.drop("signed")
     open_sets = entries.select(F.col("id").alias("mark"), "weight").distinct().join(equal.select("mark", "id"), "mark")
     find = text_udf(lambda column: _sets(column, words), "mark bigint, items array<bigint>")
     # an id may stand for several texts: the mark tells which is meant
