@@ -5,24 +5,25 @@ Of each bucket one set, the hub, is compared with all others (a star).  What the
 star leaves open shrinks fast, because of what follows from the distances to
 the hub.  Let a and x be in a bucket and not both linked with its hub h:
 
-* If a and x are linked, they share one of the first n - need + 1 elements of
-  each, in any order that is the same for both.  Here the elements outside h
-  come first.
-* If they share none outside h, each has so many elements in h, and they have
-  at most min(|a & h|, |x & h|) in common: too little unless one of them is
-  smaller than h.
-
-So the next buckets hold the members of a star that share an element outside
-its hub, and those small enough for the second case.  A family of copies with
-changes of their own thus falls apart after one star.  Buckets whose members
-are all linked with one hub are done.  Hubs are taken in one fixed order, so the
-search ends; groups that stay are compared pairwise once they are few for their
-depth.  No link between sets that share a first bucket is lost.
+* If a and x are linked, they have a certain number of elements in common.  At
+  most min(|a & h|, |x & h|) of these are in h, so the rest, their share, is
+  outside h.
+* Sets with k elements outside h that share at least s of them also share one of
+  the first k - s + 1 of each, in any order that is the same for both.  Here the
+  elements that the fewest members of the star have come first.
+
+So the next buckets hold the members of a star that share one of those elements,
+and one more bucket holds those that need share none.  Most changes are a copy's
+own, so a family of changed copies falls apart after one star, also where the hub
+lacks something that all others have.  Buckets whose members are all linked with
+one hub are done.  Hubs are taken in one fixed order, so the search ends; groups
+that stay are compared pairwise once they are few for their depth.  No link
+between sets that share a first bucket is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.scratch import Scratch
@@ -68,38 +69,43 @@ def _pairs(entries: DataFrame, pairwise: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each pair with what a and b have in common, and the first elements of a outside b."""
+    """Each pair with what a and b have in common, and the elements of a outside b if b is a hub."""
     left = sets.select(F.col("id").alias("a"), "weight", F.col("items").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select(
         "a", "b", "star", "weight", F.size("of_a").alias("n"), F.size("of_b").alias("n_b"), F.array_except("of_a", "of_b").alias("outside")
     )
     common = F.col("n") - F.size("outside")
-    first = F.expr(f"slice(outside, 1, n - (n * {percent} + 99) div 100 + 1)")
     return both.select(
         "a", "b", "star", "weight", "n", common.alias("common"),
         (common * 100 >= (F.col("n") + F.col("n_b") - common) * percent).alias("linked"),
-        F.when(F.col("star"), first).alias("outside"),
+        F.when(F.col("star"), F.col("outside")).alias("outside"),
     )
 
 
 def _next(compared: DataFrame, percent: int) -> DataFrame:
     """The buckets that stars leave open."""
-    # the size up to which another set can be linked with a by what both share with the hub
-    room = F.expr(f"common * {100 + percent} div {percent} - n")
-    inner = F.expr(f"common * 100 >= n * {percent}")
-    stars = compared.where("star").withColumn("room", room).withColumn("inner", inner)
+    stars, both = compared.where("star"), 100 + percent
     hubs = stars.groupBy("b").agg(
         F.count("*").alias("members"),
         F.min("linked").alias("done"),
-        F.min(F.when(inner, F.col("n"))).alias("least"),
-        F.max(F.when(inner & ~F.col("linked"), F.col("room"))).alias("most"),
+        F.min("n").alias("least"),
+        F.max(F.when(~F.col("linked"), both * F.col("common") - percent * F.col("n"))).alias("most"),
     )
+    # what a shares outside the hub, at least, with a set it is linked with, unless the hub is linked with both
+    near = f"ceil(({percent} * n - most) / {both})"
+    far = f"ceil({percent} * (n + greatest(least, ceil({percent} * n / 100))) / {both}) - common"
     rows = stars.join(hubs.where("members > 1 AND NOT done").select("b", "least", "most"), "b")
+    rows = rows.withColumn("share", F.expr(f"if(linked, {near}, {far})")).withColumn("k", F.size("outside"))
     member = [F.col("a").alias("id"), "weight", F.col("linked").alias("near")]
-    outside = rows.select("b", "outside", *member).select(F.col("b"), F.explode("outside").alias("item"), "id", "weight", "near")
-    small = rows.where("inner AND most >= least AND (n <= most OR (NOT linked AND room >= least))")
-    return outside.select(F.xxhash64("b", "item").alias("bucket"), "id", "weight", "near").unionByName(small.select(F.xxhash64("b").alias("bucket"), *member))
+
+    items = rows.where("k >= share").select("a", "b", F.explode("outside").alias("item")).select("a", "b", F.xxhash64("b", "item").alias("bucket"))
+    items = items.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1")
+    shared = items.groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("members", "bucket"))).alias("shared"))
+    # the elements that no other member has come before these
+    first = F.expr("slice(shared.bucket, 1, int(greatest(0, size(shared) - greatest(share, 1) + 1)))")
+    outside = rows.join(shared, ["a", "b"]).select(F.explode(first).alias("bucket"), *member)
+    return outside.unionByName(rows.where("share <= 0").select(F.xxhash64("b").alias("bucket"), *member))
 
 
 def links(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewatch.llm import linkage, near_duplicates, periodic_runs, set_join, source_audit
+from ratewatch.llm.scratch import Scratch
 from test_documents import brute_components, words
 
 
@@ -55,6 +56,23 @@ def test_buckets_with_the_same_members_are_compared_once(spark):
     assert sorted(row.bucket for row in linkage.open_buckets(entries).collect()) == [1, 3, 4, 5]
 
 
+def test_changed_copies_do_not_meet_over_what_their_hub_lacks(spark):
+    rng = random.Random(8)
+    base = range(200)
+    sets = {0: {*base[8:], *range(1_000, 1_008)}}
+    for i in range(1, 121):
+        gone = rng.sample(base, 36)
+        sets[i] = {*base} - {*gone} | {10_000 * i + k for k in gone}
+    for i in range(121, 131):  # each linked with another copy, and not with the hub
+        sets[i] = sets[i - 100] - {min(sets[i - 100])} | {-i}
+    frame = spark.createDataFrame([(i, 1_000 - i, sorted(items)) for i, items in sets.items()], "id long, weight long, items array<bigint>")
+    scratch = Scratch(spark)
+    found = linkage.links(frame.selectExpr("1L AS bucket", "id", "weight"), frame, 85, scratch)
+    assert {tuple(sorted(row)) for row in found.collect()} == {(i - 100, i) for i in range(121, 131)}
+    compared = spark.read.parquet(f"{scratch.folder}/compared-*").count()
+    assert compared <= 150  # 130 with the hub; there are 8,515 pairs
+
+
 def test_rows_that_repeat_an_id_and_empty_tables(spark):
     long = " ".join(f"w{i}" for i in range(60))
     other = " ".join(f"v{i}" for i in range(60))
